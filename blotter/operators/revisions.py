@@ -105,16 +105,16 @@ def merge_latest(
     batch: DataFrame,
     key: str = "id",
     order: list[str] | None = None,
-    keep: int = 2,
 ) -> DataFrame:
     """Merge ``batch`` into the current-state table at ``target``, keeping the latest row per key.
 
     The table is a folder of numbered snapshots; a merge writes the next
-    snapshot from the newest complete one plus the batch, then drops all but
-    the newest ``keep`` snapshots.  A half-written snapshot has no
-    ``_SUCCESS`` marker and is ignored.  The winner per key is the greatest
-    ``order`` tuple over all columns, so merging batches in any order, or the
-    same batch twice, gives the same table.  Returns the new snapshot.
+    snapshot from the newest complete one plus the batch.  A half-written
+    snapshot has no ``_SUCCESS`` marker and is ignored, so a failed merge
+    leaves the table as it was.  Older snapshots stay for time travel until a
+    retention job removes them.  The winner per key is the greatest ``order``
+    tuple over all columns, so merging batches in any order, or the same batch
+    twice, gives the same table.  Returns the new snapshot.
     """
     snaps = _snapshots(spark, target)
     current = spark.read.parquet(_snapshot_path(target, snaps[-1])) if snaps else None
@@ -122,6 +122,4 @@ def merge_latest(
     merged = latest_per_key(rows, key, order)
     path = _snapshot_path(target, (snaps[-1] + 1) if snaps else 0)
     merged.write.mode("overwrite").parquet(path)
-    for old in snaps[: max(0, len(snaps) + 1 - keep)]:
-        fs.remove(spark, _snapshot_path(target, old))
     return spark.read.parquet(path)

@@ -74,9 +74,15 @@ def with_distance(
     name: str = "km",
     radius_km: float = EARTH_RADIUS_KM,
 ) -> DataFrame:
-    """Add the haversine distance in km from ``center`` (a pair of columns or values)."""
+    """Add the haversine distance in km from ``center`` (a pair of columns or values).
+
+    The centre is first attached as two columns, so a scalar-subquery centre is
+    referenced once per coordinate rather than once per use in the formula.
+    """
     lat0, lng0 = (c if isinstance(c, Column) else F.lit(c) for c in center)
-    return df.withColumn(name, haversine_km(lat, lng, lat0, lng0, radius_km))
+    staged = df.select("*", lat0.alias("_lat0"), lng0.alias("_lng0"))
+    out = staged.withColumn(name, haversine_km(lat, lng, "_lat0", "_lng0", radius_km))
+    return out.drop("_lat0", "_lng0")
 
 
 def distances(

@@ -41,32 +41,37 @@ TYPED_LINE_COLUMNS = ["file_path", "line_number", *FEED_FIELDS]
 QUARANTINE_COLUMNS = ["file_path", "line_number", "line", "n_fields"]
 
 
+def line_array(content: Column) -> Column:
+    """Lines of a file's text: split at ``\\n``, without the empty piece after a final line end."""
+    pieces = F.split(content, "\n", -1)
+    last_empty = F.element_at(pieces, -1) == ""
+    return F.when(last_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+
+
 def file_lines(
     files: DataFrame,
     *,
     path: str = "file_path",
     modified: str = "modified_at",
     content: str = "content",
+    keep_empty_files: bool = False,
 ) -> DataFrame:
     """One row per line of every file: file_path, modified_at, line_number, line, crlf.
 
     ``line`` has no line end; ``crlf`` tells whether it ended in ``\\r\\n``.
+    With ``keep_empty_files`` a file without lines gives one row whose line
+    fields are null, so per-file summaries still see it.
     """
-    split = files.select(
+    arrays = files.select(
         F.col(path).alias("file_path"),
         F.col(modified).alias("modified_at"),
-        F.split(F.col(content), "\n", -1).alias("_pieces"),
-    )
-    exploded = split.select(
-        "file_path",
-        "modified_at",
-        F.size("_pieces").alias("_n"),
-        F.posexplode("_pieces").alias("_pos", "_piece"),
+        line_array(F.col(content)).alias("_lines"),
     )
-    kept = exploded.where((F.col("_pos") < F.col("_n") - 1) | (F.col("_piece") != ""))
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    exploded = arrays.select("file_path", "modified_at", explode("_lines").alias("_pos", "_piece"))
     piece = F.col("_piece")
     crlf = piece.endswith("\r")
-    return kept.select(
+    return exploded.select(
         "file_path",
         "modified_at",
         (F.col("_pos") + 1).cast("int").alias("line_number"),
@@ -80,12 +85,21 @@ def is_header_fields(fields: Column) -> Column:
     return F.coalesce(F.get(fields, 0) == "id", F.lit(False))
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add ``fields`` (unquoted CSV fields), ``n_fields``, ``is_blank`` and ``is_header`` to every line."""
+    with_fields = lines.withColumn("fields", F.when(F.col("line") != "", csv_fields("line")))
+    return with_fields.select(
+        "*",
+        F.size("fields").cast("int").alias("n_fields"),
+        (F.col("line") == "").alias("is_blank"),
+        is_header_fields(F.col("fields")).alias("is_header"),
+    )
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Non-empty, non-header lines with their unquoted CSV fields and field count."""
-    with_fields = lines.where(F.col("line") != "").withColumn("fields", csv_fields("line"))
-    return with_fields.where(~is_header_fields(F.col("fields"))).withColumn(
-        "n_fields", F.size("fields").cast("int")
-    )
+    classified = classify_lines(lines)
+    return classified.where(~F.col("is_blank") & ~F.col("is_header")).drop("is_blank", "is_header")
 
 
 def field_text(fields: Column, name: str) -> Column:
