@@ -54,13 +54,13 @@ def duplicate_incident_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DUPLICATE_INCIDENT_AUDIT_SQL = """
-WITH v AS (SELECT id, count(DISTINCT updated_at) AS versions FROM incidents GROUP BY id)
-SELECT (SELECT count(*) FROM incidents) AS n_rows,
-       (SELECT count(*) FROM (SELECT DISTINCT * FROM incidents)) AS n_distinct_rows,
-       n_rows - n_distinct_rows AS n_exact_repeats,
-       (SELECT count(DISTINCT id) FROM incidents) AS n_ids,
-       (SELECT count(*) FROM v WHERE versions >= 2) AS n_revised_ids,
-       (SELECT coalesce(max(versions), 0) FROM v) AS max_versions
+WITH v AS (SELECT id, count(DISTINCT updated_at) AS versions FROM incidents GROUP BY id),
+t AS (SELECT (SELECT count(*) FROM incidents) AS n_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM incidents)) AS n_distinct_rows,
+             (SELECT count(DISTINCT id) FROM incidents) AS n_ids,
+             (SELECT count(*) FROM v WHERE versions >= 2) AS n_revised_ids,
+             (SELECT coalesce(max(versions), 0) FROM v) AS max_versions)
+SELECT n_rows, n_distinct_rows, n_rows - n_distinct_rows AS n_exact_repeats, n_ids, n_revised_ids, max_versions FROM t
 """
 
 
@@ -156,9 +156,13 @@ def upsert_incident_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of every report: the latest version per id, merged into a keyed table.
 
     The extract is merged into a current-state table below the session's
-    shared folder; the table holds one row per id whatever the batching.
+    shared folder, one table per input folder; the table holds one row per id
+    whatever the batching, and merging the same extract again changes nothing.
     """
-    target = output_path(spark, "upsert_incident_revisions")
+    import hashlib
+
+    source = hashlib.sha256(folder.encode("utf-8")).hexdigest()[:16]
+    target = output_path(spark, "upsert_incident_revisions", source)
     return revisions.merge_latest(spark, target, incidents(spark, folder))
 
 

@@ -30,3 +30,10 @@ def test_matches_reference_sql(spark, name, which):
     folder = os.path.join(data_root(), which)
     fn, sql = CASES[name]
     assert_same(fn(spark, folder), duck(folder), sql)
+
+
+def test_analysis_job_matches_reference_sql(spark):
+    from blotter.plans import job
+
+    folder = os.path.join(data_root(), "sf0.001")
+    assert_same(job.incident_analysis_job(spark, folder), duck(folder), job.INCIDENT_ANALYSIS_JOB_SQL)

@@ -59,3 +59,37 @@ def test_matches_reference_sql(spark, name, which):
     folder = os.path.join(data_root(), which)
     fn, sql = CASES[name]
     assert_same(fn(spark, folder), duck(folder), sql)
+
+
+def _extract_cases():
+    from blotter.plans import extract as pe
+
+    return {
+        "column_null_profile": (pe.column_null_profile, pe.COLUMN_NULL_PROFILE_SQL),
+        "category_text_variants": (pe.category_text_variants, pe.CATEGORY_TEXT_VARIANTS_SQL),
+        "distinct_incident_rows": (pe.distinct_incident_rows, pe.DISTINCT_INCIDENT_ROWS_SQL),
+        "duplicate_incident_audit": (pe.duplicate_incident_audit, pe.DUPLICATE_INCIDENT_AUDIT_SQL),
+        "latest_updated_incidents": (pe.latest_updated_incidents, pe.LATEST_UPDATED_INCIDENTS_SQL),
+        "description_word_counts": (pe.description_word_counts, pe.DESCRIPTION_WORD_COUNTS_SQL),
+        "time_span_summary": (pe.time_span_summary, pe.TIME_SPAN_SUMMARY_SQL),
+        "located_share_by_year": (pe.located_share_by_year, pe.LOCATED_SHARE_BY_YEAR_SQL),
+        "incidents_as_of": (pe.incidents_as_of, pe.INCIDENTS_AS_OF_SQL),
+        "incident_revision_summary": (pe.incident_revision_summary, pe.INCIDENT_REVISION_SUMMARY_SQL),
+        "case_number_collisions": (pe.case_number_collisions, pe.CASE_NUMBER_COLLISIONS_SQL),
+        "upsert_incident_revisions": (pe.upsert_incident_revisions, pe.UPSERT_INCIDENT_REVISIONS_SQL),
+    }
+
+
+EXTRACT_NAMES = sorted(_extract_cases())
+
+
+@pytest.mark.parametrize("name", EXTRACT_NAMES)
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_extract_matches_reference_sql(spark, name, which):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), which)
+    fn, sql = _extract_cases()[name]
+    assert_same(fn(spark, folder), duck(folder), sql)
