@@ -1,15 +1,23 @@
 """K-means hotspots of incident positions (Lloyd's algorithm on DataFrames).
 
-Every iteration is one distributed pass: each point is assigned to its
-nearest centre by a JVM-side expression in which the k centres are literals,
-and a partial aggregate per task sums the points per cluster.  Only k rows of
-sums reach the driver, which computes the next centres.  The points are
-checkpointed once, so iterations read a compact table and a lost executor
-recomputes nothing upstream.
+Every full iteration is one distributed pass: inside each task, Arrow
+batches of points are assigned to their nearest centre with numpy and folded
+to k rows of sums (x, y, count); Spark adds the per-task rows.  Only k rows
+reach the driver, which computes the next centres.
+
+To need few full passes, the centres are first found on a bounded sample:
+a fixed-size set of points chosen by a seeded hash (a deterministic uniform
+sample) is seeded with k-means++ and iterated to convergence on the driver.
+The full-data iterations then start close to a fixed point and continue
+until the centres stop moving, so the result is a converged state of the
+whole data, not of the sample.  The points are checkpointed once (cutting
+lineage, surviving executor loss) and cached for the iterations.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +26,8 @@ from blotter.operators.relational import checkpoint_table
 
 # Centres closer than this between iterations (degrees) count as converged.
 CONVERGED_DEGREES = 1e-10
+# Points used to find starting centres before the full-data iterations.
+SAMPLE_POINTS = 20_000
 
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:
@@ -31,11 +41,42 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
     return best["i"]
 
 
-def _initial_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
-    """k distinct positions chosen by smallest seeded hash: a deterministic uniform sample."""
-    distinct = points.select("x", "y").distinct()
-    ranked = distinct.orderBy(F.xxhash64(F.col("x"), F.col("y"), F.lit(seed))).limit(k)
-    return [(r["x"], r["y"]) for r in ranked.collect()]
+def _sample(points: DataFrame, size: int, seed: int) -> np.ndarray:
+    """Up to ``size`` points with the smallest seeded hash, as an (n, 2) array."""
+    ranked = points.orderBy(F.xxhash64(F.col("x"), F.col("y"), F.lit(seed)), "x", "y").limit(size)
+    rows = ranked.collect()
+    return np.array([(r["x"], r["y"]) for r in rows], dtype=float).reshape(-1, 2)
+
+
+def _plus_plus(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ seeding on the sample: spread-out starting centres among distinct positions."""
+    rng = np.random.default_rng(seed)
+    distinct = np.unique(sample, axis=0)
+    k = min(k, len(distinct))
+    centres = [distinct[0]]
+    d2 = ((distinct - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k:
+        total = d2.sum()
+        pick = int(rng.choice(len(distinct), p=d2 / total)) if total > 0 else len(centres)
+        centres.append(distinct[pick])
+        d2 = np.minimum(d2, ((distinct - distinct[pick]) ** 2).sum(axis=1))
+    return np.array(centres)
+
+
+def _lloyd_local(sample: np.ndarray, centres: np.ndarray, max_iter: int = 500) -> np.ndarray:
+    """Lloyd iterations on the driver-side sample until the centres stop moving."""
+    for _ in range(max_iter):
+        d = ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        labels = d.argmin(axis=1)
+        new = centres.copy()
+        for i in range(len(centres)):
+            members = sample[labels == i]
+            if len(members):
+                new[i] = members.mean(axis=0)
+        if np.abs(new - centres).sum(axis=1).max() <= CONVERGED_DEGREES:
+            return new
+        centres = new
+    return centres
 
 
 def _farthest_point(points: DataFrame, centres: list[tuple[float, float]]) -> tuple[float, float]:
@@ -47,6 +88,50 @@ def _farthest_point(points: DataFrame, centres: list[tuple[float, float]]) -> tu
     return (row["x"], row["y"])
 
 
+def _fold_partition(centres: np.ndarray):
+    """Per-partition fold: nearest-centre sums of x and y and counts, k rows per task."""
+    k = len(centres)
+
+    def fold(batches):
+        sx, sy, n = np.zeros(k), np.zeros(k), np.zeros(k, dtype=np.int64)
+        for b in batches:
+            x = b.column(0).to_numpy(zero_copy_only=False)
+            y = b.column(1).to_numpy(zero_copy_only=False)
+            d = (x[:, None] - centres[None, :, 0]) * (x[:, None] - centres[None, :, 0]) + (
+                y[:, None] - centres[None, :, 1]
+            ) * (y[:, None] - centres[None, :, 1])
+            label = d.argmin(axis=1)
+            sx += np.bincount(label, weights=x, minlength=k)
+            sy += np.bincount(label, weights=y, minlength=k)
+            n += np.bincount(label, minlength=k)
+        yield pa.RecordBatch.from_pydict(
+            {"cluster": np.arange(k, dtype=np.int32), "sx": sx, "sy": sy, "n": n}
+        )
+
+    return fold
+
+
+def _cluster_sums(points: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float, int]]:
+    """One pass: (mean x, mean y, count) per cluster for the nearest-centre assignment.
+
+    The assignment runs on Arrow batches with numpy inside each task (the
+    centres change every iteration, so a JVM expression with them as literals
+    would be compiled anew each time); Spark sums the k partial rows per task.
+    """
+    fold = _fold_partition(np.array(centres, dtype=float))
+    partial = points.select("x", "y").mapInArrow(fold, "cluster int, sx double, sy double, n long")
+    rows = partial.groupBy("cluster").agg(F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"))
+    got = {r["cluster"]: r for r in rows.collect()}
+    out = []
+    for i in range(len(centres)):
+        r = got.get(i)
+        if r is None or not r["n"]:
+            out.append((None, None, 0))
+        else:
+            out.append((r["sx"] / r["n"], r["sy"] / r["n"], int(r["n"])))
+    return out
+
+
 def kmeans(
     df: DataFrame,
     k: int = 8,
@@ -55,34 +140,29 @@ def kmeans(
     lng: str = "longitude",
     max_iter: int = 300,
     seed: int = 42,
+    sample_points: int = SAMPLE_POINTS,
 ) -> DataFrame:
     """Converged k-means clusters of located positions: cluster, latitude, longitude, n.
 
-    Iterates until no centre moves more than ``CONVERGED_DEGREES``; then every
-    point's nearest centre is the centre of its cluster and each centre is
-    the mean of its points.  An emptied cluster is reseeded at the point
-    farthest from its centre, so all k clusters hold points whenever there
-    are at least k distinct positions.
+    Iterates over all points until no centre moves more than
+    ``CONVERGED_DEGREES``; then every point's nearest centre is the centre of
+    its cluster and each centre is the mean of its points.  An emptied
+    cluster is reseeded at the point farthest from its centre, so all k
+    clusters hold points whenever there are at least k distinct positions.
     """
-    points = checkpoint_table(
-        df.where(is_located(lat, lng)).select(F.col(lat).alias("x"), F.col(lng).alias("y"))
-    )
-    centres = _initial_centres(points, k, seed)
-    if not centres:
-        return points.sparkSession.createDataFrame([], "cluster int, latitude double, longitude double, n bigint")
+    located = df.where(is_located(lat, lng)).select(F.col(lat).alias("x"), F.col(lng).alias("y"))
+    points = checkpoint_table(located).cache()
+    sample = _sample(points, sample_points, seed)
+    if len(sample) == 0:
+        return df.sparkSession.createDataFrame([], "cluster int, latitude double, longitude double, n bigint")
+    start = _lloyd_local(sample, _plus_plus(sample, k, seed))
+    centres = [(float(a), float(b)) for a, b in start]
     for _ in range(max_iter):
-        stats = (
-            points.groupBy(_nearest(centres).alias("cluster"))
-            .agg(F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        by_cluster = {r["cluster"]: (r["cx"], r["cy"]) for r in stats}
-        new = []
-        for i, old in enumerate(centres):
-            new.append(by_cluster.get(i) or _farthest_point(points, centres))
+        stats = _cluster_sums(points, centres)
+        new = [(s[0], s[1]) if s[2] else _farthest_point(points, centres) for s in stats]
         moved = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centres))
         centres = new
-        if moved <= CONVERGED_DEGREES and len(by_cluster) == len(centres):
+        if moved <= CONVERGED_DEGREES and all(s[2] for s in stats):
             break
     final = points.groupBy(_nearest(centres).alias("cluster")).agg(
         F.avg("x").alias("latitude"), F.avg("y").alias("longitude"), F.count(F.lit(1)).alias("n")

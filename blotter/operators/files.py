@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.feed import US_TIMESTAMP_FORMAT, csv_fields
+from blotter.functions.feed import US_TIMESTAMP_FORMAT, csv_raw_fields
 from blotter.operators.relational import checkpoint_table
 from blotter.schemas import FEED_FIELDS, INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from blotter.sources.feed import classify_lines, file_lines, parse_records
+from blotter.sources.feed import classify_lines, file_lines, parse_records, spread_small_input
 
 
 def file_validation(files: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def file_validation(files: DataFrame) -> DataFrame:
     so the partial aggregate emits one row per file and task before the
     shuffle.  Files without lines keep one all-null line row and count zeros.
     """
-    lines = parse_records(classify_lines(file_lines(files, keep_empty_files=True)))
+    lines = parse_records(classify_lines(file_lines(spread_small_input(files), keep_empty_files=True)))
     present = F.col("line").isNotNull()
     blank = present & F.col("is_blank")
     header = present & ~F.col("is_blank") & F.col("is_header")
@@ -118,7 +118,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def typed_text_lines(lines: DataFrame) -> DataFrame:
     """Type feed-format lines (column ``line``) as in the drop's ingest; adds ``well_formed``."""
-    records = lines.withColumn("fields", csv_fields("line"))
+    records = lines.withColumn("fields", csv_raw_fields("line"))
     records = records.withColumn("n_fields", F.size("fields").cast("int"))
     return parse_records(records)
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.feed import (
     blank_to_null,
-    csv_fields,
+    csv_raw_fields,
+    csv_unquote,
     failed,
     parse_double,
     parse_int,
@@ -41,6 +42,21 @@ TYPED_LINE_COLUMNS = ["file_path", "line_number", *FEED_FIELDS]
 QUARANTINE_COLUMNS = ["file_path", "line_number", "line", "n_fields"]
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` so that each is evaluated exactly once per row.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it, substituting the whole expression, so a filter on the parse
+    result would split and type every line a second time.  Computing the
+    columns inside a one-element ``explode_outer`` makes them outputs of a
+    generator, which filters cannot be pushed beneath.
+    """
+    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
+    return df.select("*", F.explode_outer(packed).alias("_once")).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"_once.{n}").alias(n) for n in columns]
+    )
+
+
 def line_array(content: Column) -> Column:
     """Lines of a file's text: split at ``\\n``, without the empty piece after a final line end."""
     pieces = F.split(content, "\n", -1)
@@ -61,50 +77,84 @@ def file_lines(
     ``line`` has no line end; ``crlf`` tells whether it ended in ``\\r\\n``.
     With ``keep_empty_files`` a file without lines gives one row whose line
     fields are null, so per-file summaries still see it.
+
+    Each file's text is split once: the outer explode keeps Spark from
+    inferring a filter that would split it again below the generator, and
+    the empty piece after a final line end is dropped after exploding.
     """
-    arrays = files.select(
+    split = files.select(
         F.col(path).alias("file_path"),
         F.col(modified).alias("modified_at"),
-        line_array(F.col(content)).alias("_lines"),
+        F.split(F.col(content), "\n", -1).alias("_pieces"),
+    )
+    exploded = split.select(
+        "file_path",
+        "modified_at",
+        F.size("_pieces").alias("_n"),
+        F.posexplode_outer("_pieces").alias("_pos", "_piece"),
     )
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    exploded = arrays.select("file_path", "modified_at", explode("_lines").alias("_pos", "_piece"))
-    piece = F.col("_piece")
+    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("_piece") == "")
+    kept = exploded.where(F.col("_piece").isNotNull() & ~trailing)
+    if keep_empty_files:
+        # A file whose only piece is the trailing one keeps a null line row.
+        only_trailing = trailing & (F.col("_n") == 1)
+        kept = exploded.where(F.col("_piece").isNull() | ~trailing | only_trailing)
+    piece = F.when(~trailing, F.col("_piece"))
     crlf = piece.endswith("\r")
-    return exploded.select(
+    return kept.select(
         "file_path",
         "modified_at",
-        (F.col("_pos") + 1).cast("int").alias("line_number"),
+        F.when(piece.isNotNull(), (F.col("_pos") + 1).cast("int")).alias("line_number"),
         F.when(crlf, F.substring(piece, F.lit(1), F.length(piece) - 1)).otherwise(piece).alias("line"),
         crlf.alias("crlf"),
     )
 
 
-def is_header_fields(fields: Column) -> Column:
-    """A header line's first field is exactly ``id``."""
-    return F.coalesce(F.get(fields, 0) == "id", F.lit(False))
+def is_header_line(line: Column) -> Column:
+    """A header line's first CSV field is exactly ``id`` (quoted or not); never null."""
+    return F.coalesce(line.rlike('^(id|"id")(,|$)'), F.lit(False))
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when it has fewer partitions than the cluster has.
+
+    A small drop can sit in one Parquet row group, which Spark reads in one
+    task; parsing is CPU-heavy, so such an input is redistributed first.  A
+    large input already has at least as many splits as cores and is left as
+    it is, with no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (unquoted CSV fields), ``n_fields``, ``is_blank`` and ``is_header`` to every line."""
-    with_fields = lines.withColumn("fields", F.when(F.col("line") != "", csv_fields("line")))
-    return with_fields.select(
-        "*",
-        F.size("fields").cast("int").alias("n_fields"),
-        (F.col("line") == "").alias("is_blank"),
-        is_header_fields(F.col("fields")).alias("is_header"),
-    )
+    """Add ``is_blank``, ``is_header``, ``fields`` (CSV fields as written) and ``n_fields`` to every line.
+
+    Blank and header lines are recognised from the line text itself, so
+    filters on them run before, not after, the field split.  Fields keep
+    their quotes here; :func:`field_text` unquotes the ones used, with plain
+    expressions that stay inside whole-stage code generation.
+    """
+    flagged = lines.select("*", (F.col("line") == "").alias("is_blank"), is_header_line(F.col("line")).alias("is_header"))
+    fields = F.when(F.col("line") != "", csv_raw_fields("line"))
+    with_fields = computed_once(flagged, {"fields": fields})
+    return with_fields.withColumn("n_fields", F.size("fields").cast("int"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty, non-header lines with their unquoted CSV fields and field count."""
-    classified = classify_lines(lines)
-    return classified.where(~F.col("is_blank") & ~F.col("is_header")).drop("is_blank", "is_header")
+    """Non-empty, non-header lines with their CSV fields and field count."""
+    kept = lines.where((F.col("line") != "") & ~is_header_line(F.col("line")))
+    with_fields = computed_once(kept, {"fields": csv_raw_fields("line")})
+    return with_fields.withColumn("n_fields", F.size("fields").cast("int"))
 
 
 def field_text(fields: Column, name: str) -> Column:
-    """Text of feed field ``name`` from an array of unquoted fields (null when absent)."""
-    return F.get(fields, FEED_FIELDS.index(name))
+    """Unquoted text of feed field ``name`` from an array of fields as written (null when absent)."""
+    return csv_unquote(F.get(fields, FEED_FIELDS.index(name)))
 
 
 def typed_field(fields: Column, name: str) -> tuple[Column, Column | None]:
@@ -140,10 +190,13 @@ def parse_records(records: DataFrame) -> DataFrame:
     any_failure = failures[0]
     for f in failures[1:]:
         any_failure = any_failure | f
-    well_formed = (F.col("n_fields") == N_FEED_FIELDS) & ~any_failure
+    well_formed = F.coalesce((F.col("n_fields") == N_FEED_FIELDS) & ~any_failure, F.lit(False))
     keep = [c for c in records.columns if c not in FEED_FIELDS]
-    with_flag = records.select(*keep, well_formed.alias("well_formed"), *[v.alias(f"_t_{n}") for n, v in typed.items()])
-    return with_flag.select(
+    staged = computed_once(
+        records.select(*keep),
+        {"well_formed": well_formed, **{f"_t_{n}": v for n, v in typed.items()}},
+    )
+    return staged.select(
         *keep,
         "well_formed",
         *[F.when(F.col("well_formed"), F.col(f"_t_{n}")).alias(n) for n in FEED_FIELDS],
@@ -152,7 +205,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def parse_feed(files: DataFrame) -> DataFrame:
     """Every data line of the drop, typed, with its text, field count and ``well_formed`` flag."""
-    return parse_records(data_lines(file_lines(files)))
+    return parse_records(data_lines(file_lines(spread_small_input(files))))
 
 
 def typed_lines(parsed: DataFrame) -> DataFrame:
