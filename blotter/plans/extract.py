@@ -171,3 +171,37 @@ SELECT * EXCLUDE (k) FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS k FROM incidents WHERE id IS NOT NULL)
 WHERE k = 1
 """
+
+
+def location_text_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Place-kind texts that differ only in letter case or surrounding spaces (STREET, Street, street )."""
+    return profiling.category_text_variants(incidents(spark, folder), "location_description")
+
+
+LOCATION_TEXT_VARIANTS_SQL = """
+WITH c AS (SELECT location_description, count(*) AS n, upper(trim(location_description, ' ')) AS canonical
+           FROM incidents WHERE location_description IS NOT NULL GROUP BY location_description)
+SELECT canonical, location_description, n FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)
+"""
+
+
+def beat_district_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """(beat, district) pairs whose beat's first two digits name another district, with their incidents.
+
+    A patrol beat's first two digits give its district, so a mismatch marks a
+    miscoded beat or district.
+    """
+    inc = incidents(spark, folder).where(F.col("beat").isNotNull() & F.col("district").isNotNull())
+    prefix = F.substring("beat", 1, 2).try_cast("int")
+    mismatched = inc.where(prefix.isNull() | (prefix != F.col("district").try_cast("int")))
+    return mismatched.groupBy("beat", "district").agg(F.count(F.lit(1)).alias("n"))
+
+
+BEAT_DISTRICT_MISMATCH_SQL = """
+SELECT beat, district, count(*) AS n FROM incidents
+WHERE beat IS NOT NULL AND district IS NOT NULL
+  AND (TRY_CAST(substr(beat, 1, 2) AS INTEGER) IS NULL
+       OR TRY_CAST(substr(beat, 1, 2) AS INTEGER) IS DISTINCT FROM TRY_CAST(district AS INTEGER))
+GROUP BY beat, district
+"""

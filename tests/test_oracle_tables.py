@@ -77,6 +77,8 @@ def _extract_cases():
         "incident_revision_summary": (pe.incident_revision_summary, pe.INCIDENT_REVISION_SUMMARY_SQL),
         "case_number_collisions": (pe.case_number_collisions, pe.CASE_NUMBER_COLLISIONS_SQL),
         "upsert_incident_revisions": (pe.upsert_incident_revisions, pe.UPSERT_INCIDENT_REVISIONS_SQL),
+        "location_text_variants": (pe.location_text_variants, pe.LOCATION_TEXT_VARIANTS_SQL),
+        "beat_district_mismatch": (pe.beat_district_mismatch, pe.BEAT_DISTRICT_MISMATCH_SQL),
     }
 
 
