@@ -9,13 +9,15 @@ Steps, each a Spark job over columnar data:
    executor never forces the text to be parsed again.
 3. Write the dataset profile, the join coverage, the missing-code audit and
    its candidate rows (both from one small orphan aggregate, cached), the
-   centroid with its map link and the radial density.
+   centroid with its map link and the radial density, as concurrent jobs.
 
 Every output folder is replaced on a rerun; nothing is appended.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,22 +62,30 @@ def run_job(
     incidents = feed.feed_as_incidents(feed.read_ingested(spark, ingest_dir))
 
     paths = {"ingest": ingest_dir}
-
-    def write(name: str, df: DataFrame) -> None:
+    groups = profiling.orphan_groups(incidents, codes, strategy=strategy).persist(StorageLevel.MEMORY_AND_DISK)
+    reports = {
+        "dataset_profile": profiling.dataset_profile(incidents, raw_codes),
+        "join_coverage": profiling.join_coverage(incidents, codes, strategy=strategy),
+        "missing_code_audit": profiling.missing_code_audit(groups),
+        "missing_code_candidates": profiling.missing_code_candidates(groups),
+        "incident_centroid": spatial.centroid_report(incidents),
+        "radial_density": spatial.radial_density(incidents, codes, strategy=strategy),
+    }
+
+    def write(name: str) -> str:
         path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+        reports[name].write.mode("overwrite").parquet(path)
+        return path
 
-    write("dataset_profile", profiling.dataset_profile(incidents, raw_codes))
-    write("join_coverage", profiling.join_coverage(incidents, codes, strategy=strategy))
-    groups = profiling.orphan_groups(incidents, codes, strategy=strategy).persist(StorageLevel.MEMORY_AND_DISK)
+    # The reports are independent Spark jobs over the written typed table; submitting
+    # them together lets the scheduler fill the cluster with the small ones.
     try:
-        write("missing_code_audit", profiling.missing_code_audit(groups))
-        write("missing_code_candidates", profiling.missing_code_candidates(groups))
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            futures = {name: pool.submit(write, name) for name in reports}
+            for name, future in futures.items():
+                paths[name] = future.result()
     finally:
         groups.unpersist()
-    write("incident_centroid", spatial.centroid_report(incidents))
-    write("radial_density", spatial.radial_density(incidents, codes, strategy=strategy))
     return paths
 
 

@@ -47,12 +47,14 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
     Catalyst pushes a filter on a computed column below the projection that
     computes it, substituting the whole expression, so a filter on the parse
-    result would split and type every line a second time.  Computing the
-    columns inside a one-element ``explode_outer`` makes them outputs of a
-    generator, which filters cannot be pushed beneath.
+    result would split and type every line a second time.  The columns are
+    computed in an ordinary projection (where code generation shares common
+    subexpressions) and then passed through a one-element ``explode_outer``;
+    filters on generator outputs cannot be pushed beneath the generator.
     """
-    packed = F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))
-    return df.select("*", F.explode_outer(packed).alias("_once")).select(
+    staged = df.select("*", *[c.alias(f"_c_{n}") for n, c in columns.items()])
+    packed = F.array(F.struct(*[F.col(f"_c_{n}").alias(n) for n in columns]))
+    return staged.select(*[F.col(c) for c in df.columns], F.explode_outer(packed).alias("_once")).select(
         *[F.col(c) for c in df.columns], *[F.col(f"_once.{n}").alias(n) for n in columns]
     )
 
