@@ -140,3 +140,13 @@ def read_partitioned(spark: SparkSession, path: str, by: str = "incident_year")
     """
     df = spark.read.schema(INCIDENT_SCHEMA).option("basePath", path).parquet(path)
     return df.select(*INCIDENT_COLUMNS)
+
+
+def write_format(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
+    """Write ``df`` with any Spark file format (parquet, orc, json, csv, avro if installed), replacing ``path``."""
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
+
+
+def read_format(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Read a folder written by :func:`write_format` back with a known schema."""
+    return spark.read.format(fmt).schema(schema).options(**options).load(path)

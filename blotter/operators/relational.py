@@ -69,6 +69,16 @@ def cogroup_values(
     )
 
 
+def sum_by_key(df: DataFrame, key: str, value: str, name: str = "total") -> DataFrame:
+    """Sum ``value`` per ``key``, combining inside each task before the shuffle (reduce by key)."""
+    return df.groupBy(key).agg(F.sum(value).alias(name))
+
+
+def global_reduce(df: DataFrame, *aggs) -> DataFrame:
+    """Fold the whole table to one row of aggregates (``F.sum``, ``F.max``, ...)."""
+    return df.agg(*aggs)
+
+
 def top_k(df: DataFrame, k: int, order: list, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their rank 1..k.
 
