@@ -13,6 +13,7 @@ from blotter.operators import files as file_ops
 from blotter.operators import joins, sinks
 from blotter.plans.common import codes, incidents
 from blotter.session import output_path
+from blotter.schemas import FEED_FIELDS
 from blotter.sources.feed import TYPED_LINE_COLUMNS
 
 
@@ -23,6 +24,9 @@ def partitioned_incident_export(spark: SparkSession, folder: str) -> DataFrame:
     return file_ops.read_partitioned(spark, out, "incident_year")
 
 
+PARTITIONED_INCIDENT_EXPORT_SQL = "SELECT * FROM incidents"
+
+
 def incident_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write incidents as feed-format CSV lines, replacing the folder, and read them back typed."""
     out = output_path(spark, "incident_text_export")
@@ -31,6 +35,26 @@ def incident_text_export(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select(*TYPED_LINE_COLUMNS[2:])
 
 
+def _text_export_sql() -> str:
+    from blotter.schemas import INCIDENT_SCHEMA
+
+    types = {f.name: f.dataType.simpleString() for f in INCIDENT_SCHEMA.fields}
+    source = {"date": "CAST(occurred_at AS DATE)", "updated_on": "CAST(updated_at AS DATE)", "year": "incident_year"}
+    cols = []
+    for name in FEED_FIELDS:
+        if name in source:
+            cols.append(f"{source[name]} AS {name}")
+        elif types[name] == "string":
+            cols.append(f"nullif({name}, '') AS {name}")
+        else:
+            cols.append(name)
+    return "SELECT " + ", ".join(cols) + " FROM incidents"
+
+
+# Reference SQL (DuckDB): the typed rows read back equal the incidents' own values.
+INCIDENT_TEXT_EXPORT_SQL = _text_export_sql()
+
+
 def per_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One digest row per partition of the incident extract, computed by per-partition code."""
     return sinks.partition_summary(incidents(spark, folder))

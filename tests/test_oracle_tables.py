@@ -95,3 +95,15 @@ def test_extract_matches_reference_sql(spark, name, which):
     folder = os.path.join(data_root(), which)
     fn, sql = _extract_cases()[name]
     assert_same(fn(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("name", ["partitioned_incident_export", "incident_text_export"])
+def test_exports_match_reference_sql(spark, name):
+    import os
+
+    from blotter.plans import exports
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    fn = getattr(exports, name)
+    assert_same(fn(spark, folder), duck(folder), getattr(exports, f"{name.upper()}_SQL"))
