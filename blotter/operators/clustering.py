@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_located
 from blotter.operators.relational import checkpoint_table
+from blotter.sources.feed import spread_small_input
 
 # Centres closer than this between iterations (degrees) count as converged.
 CONVERGED_DEGREES = 1e-10
-# Points used to find starting centres before the full-data iterations.
+# Points used to find starting centres before the full-data iterations (320 kB on the driver).
 SAMPLE_POINTS = 20_000
 
 
@@ -42,10 +43,10 @@ def _nearest(centres: list[tuple[float, float]]) -> Column:
 
 
 def _sample(points: DataFrame, size: int, seed: int) -> np.ndarray:
-    """Up to ``size`` points with the smallest seeded hash, as an (n, 2) array."""
+    """Up to ``size`` points with the smallest seeded hash, as an (n, 2) array (fetched through Arrow)."""
     ranked = points.orderBy(F.xxhash64(F.col("x"), F.col("y"), F.lit(seed)), "x", "y").limit(size)
-    rows = ranked.collect()
-    return np.array([(r["x"], r["y"]) for r in rows], dtype=float).reshape(-1, 2)
+    table = ranked.select("x", "y").toArrow()
+    return np.column_stack([table.column("x").to_numpy(), table.column("y").to_numpy()]).astype(float).reshape(-1, 2)
 
 
 def _plus_plus(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -63,16 +64,25 @@ def _plus_plus(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     return np.array(centres)
 
 
+def _assign(x: np.ndarray, y: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Nearest centre of each point (squared Euclidean distance, ties to the lower index)."""
+    d = (x[:, None] - centres[None, :, 0]) * (x[:, None] - centres[None, :, 0]) + (
+        y[:, None] - centres[None, :, 1]
+    ) * (y[:, None] - centres[None, :, 1])
+    return d.argmin(axis=1)
+
+
 def _lloyd_local(sample: np.ndarray, centres: np.ndarray, max_iter: int = 500) -> np.ndarray:
     """Lloyd iterations on the driver-side sample until the centres stop moving."""
+    x, y = sample[:, 0], sample[:, 1]
+    k = len(centres)
     for _ in range(max_iter):
-        d = ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        labels = d.argmin(axis=1)
+        label = _assign(x, y, centres)
+        n = np.bincount(label, minlength=k)
         new = centres.copy()
-        for i in range(len(centres)):
-            members = sample[labels == i]
-            if len(members):
-                new[i] = members.mean(axis=0)
+        hit = n > 0
+        new[hit, 0] = np.bincount(label, weights=x, minlength=k)[hit] / n[hit]
+        new[hit, 1] = np.bincount(label, weights=y, minlength=k)[hit] / n[hit]
         if np.abs(new - centres).sum(axis=1).max() <= CONVERGED_DEGREES:
             return new
         centres = new
@@ -97,10 +107,7 @@ def _fold_partition(centres: np.ndarray):
         for b in batches:
             x = b.column(0).to_numpy(zero_copy_only=False)
             y = b.column(1).to_numpy(zero_copy_only=False)
-            d = (x[:, None] - centres[None, :, 0]) * (x[:, None] - centres[None, :, 0]) + (
-                y[:, None] - centres[None, :, 1]
-            ) * (y[:, None] - centres[None, :, 1])
-            label = d.argmin(axis=1)
+            label = _assign(x, y, centres)
             sx += np.bincount(label, weights=x, minlength=k)
             sy += np.bincount(label, weights=y, minlength=k)
             n += np.bincount(label, minlength=k)
@@ -151,7 +158,7 @@ def kmeans(
     clusters hold points whenever there are at least k distinct positions.
     """
     located = df.where(is_located(lat, lng)).select(F.col(lat).alias("x"), F.col(lng).alias("y"))
-    points = checkpoint_table(located).cache()
+    points = checkpoint_table(spread_small_input(located)).cache()
     sample = _sample(points, sample_points, seed)
     if len(sample) == 0:
         return df.sparkSession.createDataFrame([], "cluster int, latitude double, longitude double, n bigint")
