@@ -107,28 +107,28 @@ def category_text_variants(df: DataFrame, column: str = "primary_type") -> DataF
     )
 
 
-def duplicate_incident_audit(df: DataFrame) -> DataFrame:
+def duplicate_incident_audit(df: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
     """One row measuring exact repeats and multi-version report ids.
 
-    Exact repeats collapse in a partial aggregate over all columns (NaN equals
-    NaN, null equals null) before any shuffle, so a hot group of copies is
-    combined inside each task.  Versions are then counted per id over the
-    small distinct-row table, and the per-id figures fold into one row.
+    Rows are told apart by (id, updated_at, a 64-bit hash of all columns), so
+    only three narrow columns are shuffled instead of whole rows; the hash
+    treats null as null and every NaN alike.  Rows equal in id and updated_at
+    are copies in this table, so the hash only separates rows that would
+    break that rule.  Partial aggregates collapse repeats inside each task.
     """
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    versions = rows.groupBy("id", "updated_at").agg(
-        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
-    )
-    per_id = versions.groupBy("id").agg(
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    rows = df.groupBy(key, version, h.alias("_h")).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = rows.groupBy(key, version).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    per_id = versions.groupBy(key).agg(
         F.sum("_rows").alias("_rows"),
         F.sum("_distinct").alias("_distinct"),
-        F.count("updated_at").alias("_versions"),
+        F.count(version).alias("_versions"),
     )
     return per_id.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum("_distinct"), F.lit(0)).cast("bigint").alias("n_distinct_rows"),
         F.coalesce(F.sum("_rows") - F.sum("_distinct"), F.lit(0)).cast("bigint").alias("n_exact_repeats"),
-        F.count("id").alias("n_ids"),
+        F.count(key).alias("n_ids"),
         F.count_if(F.col("_versions") >= 2).alias("n_revised_ids"),
         F.coalesce(F.max("_versions"), F.lit(0)).cast("bigint").alias("max_versions"),
     )

@@ -20,8 +20,11 @@ from blotter import fs
 def latest_per_key(df: DataFrame, key: str = "id", order: list[str] | None = None) -> DataFrame:
     """One row per non-null ``key``: the row with the greatest ``order`` tuple.
 
-    ``order`` defaults to ``updated_at`` followed by every other column, so ties
-    resolve the same way on every run and in every batching.
+    ``order`` is followed by every other column, so ties resolve the same way
+    on every run and in every batching.  ``max_by`` aggregates partially
+    inside each task, so a key with very many versions is reduced to one row
+    per task before the shuffle.  (Measured on 6M rows, this beat both a
+    ranking window and a narrow max joined back to the rows.)
     """
     order = order or ["updated_at"]
     rest = [c for c in df.columns if c not in order]
