@@ -31,7 +31,7 @@ def files(spark: SparkSession, folder: str) -> DataFrame:
     return read_incident_files(spark, folder)
 
 
-# SQL fragments shared by the reference queries (DuckDB dialect, tables as views).
+# SQL fragments shared by the result statements (DuckDB dialect, tables as views).
 SQL_CODE_KEY = (
     "replace(CASE WHEN length(code) >= 4 THEN code ELSE lpad(code, 4, '0') END, ' ', '0')"
 )

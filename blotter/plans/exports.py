@@ -51,7 +51,7 @@ def _text_export_sql() -> str:
     return "SELECT " + ", ".join(cols) + " FROM incidents"
 
 
-# Reference SQL (DuckDB): the typed rows read back equal the incidents' own values.
+# Result SQL (DuckDB): the typed rows read back equal the incidents' own values.
 INCIDENT_TEXT_EXPORT_SQL = _text_export_sql()
 
 

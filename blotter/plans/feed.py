@@ -116,7 +116,7 @@ def ingest_offence_codes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB).  Lines come from splitting each file at chr(10);
+# Result SQL (DuckDB).  Lines come from splitting each file at chr(10);
 # fields from the same CSV field pattern as the library.
 _SQL_LINES = """
 WITH f AS (SELECT file_path, modified_at, string_split(content, chr(10)) AS parts FROM incident_files),

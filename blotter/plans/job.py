@@ -125,7 +125,7 @@ def _job_sql() -> str:
     return f"WITH {typed},\n{body[len('WITH '):]}"
 
 
-# Reference SQL (DuckDB): radial density over the typed lines of the drop.
+# Result SQL (DuckDB): radial density over the typed lines of the drop.
 INCIDENT_ANALYSIS_JOB_SQL = _job_sql()
 
 

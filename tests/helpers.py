@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference queries."""
+"""Comparison of Spark results with DuckDB statements of the same results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Parsing of the raw CSV drop equals the DuckDB reference queries."""
+"""Parsing of the raw CSV drop equals the DuckDB result statements."""
 
 from __future__ import annotations
 
@@ -26,13 +26,13 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, which):
+def test_matches_result_sql(spark, name, which):
     folder = os.path.join(data_root(), which)
     fn, sql = CASES[name]
     assert_same(fn(spark, folder), duck(folder), sql)
 
 
-def test_analysis_job_matches_reference_sql(spark):
+def test_analysis_job_matches_result_sql(spark):
     from blotter.plans import job
 
     folder = os.path.join(data_root(), "sf0.001")

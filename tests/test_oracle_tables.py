@@ -1,4 +1,4 @@
-"""Named analyses over the typed tables equal their DuckDB reference queries."""
+"""Named analyses over the typed tables equal their DuckDB result statements."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, which):
+def test_matches_result_sql(spark, name, which):
     import os
 
     from tests.conftest import data_root
@@ -87,7 +87,7 @@ EXTRACT_NAMES = sorted(_extract_cases())
 
 @pytest.mark.parametrize("name", EXTRACT_NAMES)
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
-def test_extract_matches_reference_sql(spark, name, which):
+def test_extract_matches_result_sql(spark, name, which):
     import os
 
     from tests.conftest import data_root
@@ -98,7 +98,7 @@ def test_extract_matches_reference_sql(spark, name, which):
 
 
 @pytest.mark.parametrize("name", ["partitioned_incident_export", "incident_text_export"])
-def test_exports_match_reference_sql(spark, name):
+def test_exports_match_result_sql(spark, name):
     import os
 
     from blotter.plans import exports
