@@ -9,6 +9,7 @@ session has none (a local run or a test) is a fresh local folder made.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -26,9 +27,12 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
-        return os.path.dirname(current.rstrip("/"))
+        parent = os.path.dirname(current.rstrip("/"))
+        return re.sub(r"^file:(//)?", "", parent)
+    # No shared folder configured (a local run): make one on this machine.  The
+    # context's checkpoint folder is a fresh sub-folder of it, so later calls
+    # find it through getCheckpointDir().
     local = tempfile.mkdtemp(prefix="blotter-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     sc.setCheckpointDir(local)
     return local
 
