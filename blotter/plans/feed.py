@@ -264,3 +264,52 @@ SELECT replace(CASE WHEN length(code) >= 4 THEN code ELSE lpad(code, 4, '0') END
        primary_desc, secondary_desc, coalesce(starts_with(index_flag, 'I'), false) AS is_index
 FROM offence_codes
 """
+
+
+def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed data lines per delivered file, counted by reason, for repair work with the portal.
+
+    Reasons: ``field_count`` (not 22 fields), else the first typed group that
+    fails: ``bad_date``, ``bad_integer`` or ``bad_decimal``.  A line counts once.
+    """
+    lines = feed.data_lines(feed.file_lines(feed.spread_small_input(files(spark, folder))))
+    fields = F.col("fields")
+
+    def any_failed(names, parse):
+        out = None
+        for n in names:
+            text = feed.field_text(fields, n)
+            f = failed(text, parse(text))
+            out = f if out is None else out | f
+        return out
+
+    reason = (
+        F.when(F.col("n_fields") != feed.N_FEED_FIELDS, F.lit("field_count"))
+        .when(any_failed(["date", "updated_on"], parse_us_date), F.lit("bad_date"))
+        .when(any_failed(FEED_INT_FIELDS, parse_int), F.lit("bad_integer"))
+        .when(any_failed(FEED_DOUBLE_FIELDS, parse_double), F.lit("bad_decimal"))
+    )
+    flagged = feed.computed_once(lines.select("file_path", "fields", "n_fields"), {"reason": reason})
+    return flagged.where(F.col("reason").isNotNull()).groupBy("file_path", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+
+
+def _quarantine_reason_sql() -> str:
+    date_bad = " OR ".join(f"(fields[{i}] <> '' AND {_sql_date(i)} IS NULL)" for i in (3, 19))
+    int_bad = " OR ".join(
+        f"(fields[{_NUMERIC_POS[n]}] <> '' AND {_SQL_NUMERIC[n]} IS NULL)" for n in FEED_INT_FIELDS
+    )
+    dbl_bad = " OR ".join(
+        f"(fields[{_NUMERIC_POS[n]}] <> '' AND {_SQL_NUMERIC[n]} IS NULL)" for n in FEED_DOUBLE_FIELDS
+    )
+    return (
+        _SQL_LINES
+        + f""", r AS (SELECT file_path, CASE WHEN n_fields <> 22 THEN 'field_count'
+                  WHEN {date_bad} THEN 'bad_date' WHEN {int_bad} THEN 'bad_integer'
+                  WHEN {dbl_bad} THEN 'bad_decimal' END AS reason FROM d)
+SELECT file_path, reason, count(*) AS n_lines FROM r WHERE reason IS NOT NULL GROUP BY file_path, reason"""
+    )
+
+
+QUARANTINE_REASON_SUMMARY_SQL = _quarantine_reason_sql()

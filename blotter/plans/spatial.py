@@ -153,3 +153,24 @@ CENTROID_BY_DISTRICT_SQL = f"""
 SELECT district, avg(latitude) AS latitude, avg(longitude) AS longitude, count(*) AS n
 FROM incidents WHERE {SQL_LOCATED} GROUP BY district ORDER BY district NULLS FIRST
 """
+
+
+# Distance from the centroid beyond which a position is reported as distant, in km.
+DISTANT_KM = 50.0
+
+
+def distant_location_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions of located incidents more than 50 km from the centroid, with their incident counts.
+
+    Such points (a fixed wrong point among them) distort densities and
+    clusters; listing them per position lets them be quarantined.
+    """
+    d = spatial.distances(incidents(spark, folder), keep=[])
+    far = d.where(F.col("km") > DISTANT_KM)
+    return far.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n"), F.first("km").alias("km"))
+
+
+DISTANT_LOCATION_AUDIT_SQL = f"""
+WITH d AS ({INCIDENT_DISTANCES_SQL})
+SELECT latitude, longitude, count(*) AS n, first(km) AS km FROM d WHERE km > 50e0 GROUP BY latitude, longitude
+"""

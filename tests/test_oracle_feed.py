@@ -21,6 +21,7 @@ CASES = {
     "incident_file_validation": (pf.incident_file_validation, pf.INCIDENT_FILE_VALIDATION_SQL),
     "redelivered_files": (pf.redelivered_files, pf.REDELIVERED_FILES_SQL),
     "ingest_offence_codes": (pf.ingest_offence_codes, pf.INGEST_OFFENCE_CODES_SQL),
+    "quarantine_reason_summary": (pf.quarantine_reason_summary, pf.QUARANTINE_REASON_SUMMARY_SQL),
 }
 
 

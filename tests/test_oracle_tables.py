@@ -19,6 +19,7 @@ CASES = {
     "radial_cumulative_share": (ps.radial_cumulative_share, ps.RADIAL_CUMULATIVE_SHARE_SQL),
     "centroid_by_year": (ps.centroid_by_year, ps.CENTROID_BY_YEAR_SQL),
     "centroid_by_district": (ps.centroid_by_district, ps.CENTROID_BY_DISTRICT_SQL),
+    "distant_location_audit": (ps.distant_location_audit, ps.DISTANT_LOCATION_AUDIT_SQL),
     "dataset_profile": (pc.dataset_profile, pc.DATASET_PROFILE_SQL),
     "code_frequencies": (pc.code_frequencies, pc.CODE_FREQUENCIES_SQL),
     "join_coverage": (pc.join_coverage, pc.JOIN_COVERAGE_SQL),
