@@ -35,8 +35,13 @@ def latest_per_key(df: DataFrame, key: str = "id", order: list[str] | None = Non
 
 
 def as_of(df: DataFrame, moment: dt.datetime, key: str = "id", time: str = "updated_at") -> DataFrame:
-    """State of every report as known at ``moment``: its latest version with ``time <= moment``."""
-    known = df.where(F.col(time) <= F.lit(moment).cast("timestamp_ntz"))
+    """State of every report as known at ``moment``: its latest version with ``time <= moment``.
+
+    ``moment`` is a wall-clock time like the table's timestamps; it is passed
+    as text so no time zone (of the process or the session) can shift it.
+    """
+    cutoff = F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    known = df.where(F.col(time) <= cutoff)
     return latest_per_key(known, key, [time])
 
 
