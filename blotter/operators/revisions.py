@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import fs
@@ -80,31 +81,59 @@ def shared_groups(df: DataFrame, group: str, member: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Current-state table kept as numbered snapshots.
+# Current-state table: buckets of ids, each with numbered versions.
+#
+#   <target>/bucket=007/v=00000003/part-*.parquet  (+ _SUCCESS when complete)
+#
+# A merge rewrites only the buckets its batch touches, so its cost follows the
+# batch, not the table.  Each new bucket version is written to a staging folder,
+# moved into place and then marked complete; readers take the newest complete
+# version of every bucket.  Merging keeps the greatest version of each key, so
+# it is order-free and idempotent: a merge that stopped half-way is completed
+# by merging the same batch again.
 
-_SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
+# Number of id-hash buckets of a current-state table.
+STATE_BUCKETS = 64
 
+_BUCKET = re.compile(r"^bucket=(\d+)$")
+_VERSION = re.compile(r"^v=(\d+)$")
 
-def _snapshots(spark: SparkSession, target: str) -> list[int]:
-    """Numbers of the complete snapshots (those with a ``_SUCCESS`` marker), ascending."""
-    out = []
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def _bucket_dir(target: str, bucket: int) -> str:
+    return f"{target}/bucket={bucket:03d}"
+
+
+def _latest_versions(spark: SparkSession, target: str) -> dict[int, int]:
+    """Newest complete version of every bucket."""
+    out = {}
     for name in fs.list_names(spark, target):
-        m = _SNAPSHOT.match(name)
-        if m and fs.exists(spark, f"{target}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        m = _BUCKET.match(name)
+        if not m:
+            continue
+        bucket = int(m.group(1))
+        done = [
+            int(v.group(1))
+            for n in fs.list_names(spark, f"{target}/{name}")
+            if (v := _VERSION.match(n)) and fs.exists(spark, f"{target}/{name}/{n}/_SUCCESS")
+        ]
+        if done:
+            out[bucket] = max(done)
+    return out
 
 
-def _snapshot_path(target: str, number: int) -> str:
-    return f"{target}/snapshot={number:08d}"
+def _version_paths(target: str, versions: dict[int, int], buckets=None) -> list[str]:
+    chosen = sorted(versions) if buckets is None else sorted(b for b in buckets if b in versions)
+    return [f"{_bucket_dir(target, b)}/v={versions[b]:08d}" for b in chosen]
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete snapshot of a current-state table, or None when there is none."""
-    snaps = _snapshots(spark, target)
-    if not snaps:
-        return None
-    return spark.read.parquet(_snapshot_path(target, snaps[-1]))
+    """The current-state table (newest complete version of every bucket), or None when empty."""
+    paths = _version_paths(target, _latest_versions(spark, target))
+    return spark.read.parquet(*paths) if paths else None
 
 
 def merge_latest(
@@ -113,21 +142,33 @@ def merge_latest(
     batch: DataFrame,
     key: str = "id",
     order: list[str] | None = None,
+    buckets: int = STATE_BUCKETS,
 ) -> DataFrame:
     """Merge ``batch`` into the current-state table at ``target``, keeping the latest row per key.
 
-    The table is a folder of numbered snapshots; a merge writes the next
-    snapshot from the newest complete one plus the batch.  A half-written
-    snapshot has no ``_SUCCESS`` marker and is ignored, so a failed merge
-    leaves the table as it was.  Older snapshots stay for time travel until a
-    retention job removes them.  The winner per key is the greatest ``order``
-    tuple over all columns, so merging batches in any order, or the same batch
-    twice, gives the same table.  Returns the new snapshot.
+    Only the buckets holding the batch's keys are read and rewritten.  The
+    winner per key is the greatest ``order`` tuple over all columns, so
+    merging batches in any order, or the same batch twice, gives the same
+    table.  Returns the whole current table.
     """
-    snaps = _snapshots(spark, target)
-    current = spark.read.parquet(_snapshot_path(target, snaps[-1])) if snaps else None
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(rows, key, order)
-    path = _snapshot_path(target, (snaps[-1] + 1) if snaps else 0)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    keyed = batch.where(F.col(key).isNotNull())
+    touched = [r[0] for r in keyed.select(_bucket_of(key, buckets)).distinct().collect()]
+    if not touched:
+        current = read_current(spark, target)
+        return current if current is not None else batch.limit(0)
+    versions = _latest_versions(spark, target)
+    old = _version_paths(target, versions, touched)
+    rows = keyed if not old else spark.read.parquet(*old).unionByName(keyed.select(*batch.columns))
+    merged = latest_per_key(rows, key, order).withColumn("_bucket", _bucket_of(key, buckets))
+    staging = f"{target}/_staging/{uuid.uuid4().hex}"
+    merged.write.partitionBy("_bucket").parquet(staging)
+    for bucket in touched:
+        src = f"{staging}/_bucket={bucket}"
+        if not fs.exists(spark, src):
+            continue
+        dst = f"{_bucket_dir(target, bucket)}/v={versions.get(bucket, -1) + 1:08d}"
+        fs.mkdirs(spark, _bucket_dir(target, bucket))
+        fs.rename(spark, src, dst)
+        fs.write_text(spark, f"{dst}/_SUCCESS", "")
+    fs.remove(spark, staging)
+    return read_current(spark, target)
