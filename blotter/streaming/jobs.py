@@ -377,7 +377,9 @@ def start_daily_counts(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        revisions.merge_latest(spark, out, batch.withColumn("batch_id", F.lit(batch_id)), key="day", order=["batch_id"])
+        # One row per day: a single bucket, rewritten whole, is cheapest.
+        updates = batch.withColumn("batch_id", F.lit(batch_id))
+        revisions.merge_latest(spark, out, updates, key="day", order=["batch_id"], buckets=1)
 
     writer = daily.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
