@@ -41,17 +41,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    """Create ``path`` and its parents."""
-    fs, p = _fs_and_path(spark, path)
-    fs.mkdirs(p)
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst`` (a directory rename on HDFS and local disks)."""
-    fs, p = _fs_and_path(spark, src)
-    _, q = _fs_and_path(spark, dst)
-    if not fs.rename(p, q):
-        raise OSError(f"could not move {src} to {dst}")

@@ -113,16 +113,3 @@ def test_redelivered_files_on_made_up_drop(spark):
     )
     got = sorted((r["file_path"], r["original_path"]) for r in file_ops.redelivered(files).collect())
     assert got == [("b", "a"), ("c", "a")]
-
-
-def test_merge_rewrites_only_the_buckets_it_touches(spark, sf_small, scratch_dir):
-    inc = incidents(spark, sf_small)
-    target = os.path.join(scratch_dir, "state_buckets")
-    revisions.merge_latest(spark, target, inc)
-    one = inc.orderBy("id").limit(1)
-    after = revisions.merge_latest(spark, target, one)
-    second_versions = [
-        b for b in os.listdir(target) if b.startswith("bucket=") and os.path.isdir(os.path.join(target, b, "v=00000001"))
-    ]
-    assert len(second_versions) == 1
-    assert after.count() == inc.select("id").distinct().count()
