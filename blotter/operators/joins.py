@@ -104,11 +104,6 @@ def join_codes(
     return joined.select(*keep)
 
 
-def distinct_keys(codes: DataFrame, code_key: str = "code") -> DataFrame:
-    """Distinct code keys of a dimension, as a one-column table."""
-    return codes.select(code_key).distinct()
-
-
 def with_codes(facts: DataFrame, codes: DataFrame, **kw) -> DataFrame:
     """Incidents with their code attributes; incidents without a code are dropped."""
     return join_codes(facts, codes, "inner", **kw)

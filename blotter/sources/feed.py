@@ -59,13 +59,6 @@ def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     )
 
 
-def line_array(content: Column) -> Column:
-    """Lines of a file's text: split at ``\\n``, without the empty piece after a final line end."""
-    pieces = F.split(content, "\n", -1)
-    last_empty = F.element_at(pieces, -1) == ""
-    return F.when(last_empty, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-
-
 def file_lines(
     files: DataFrame,
     *,
