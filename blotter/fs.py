@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it does not exist."""
     fs, p = _fs_and_path(spark, path)

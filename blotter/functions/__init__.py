@@ -3,7 +3,6 @@
 from blotter.functions.codes import CODE_WIDTH, code_key, index_flag_is_set
 from blotter.functions.feed import (
     blank_to_null,
-    csv_fields,
     csv_raw_fields,
     csv_unquote,
     parse_double,
@@ -17,7 +16,6 @@ from blotter.functions.geo import (
     is_located,
     ring_area,
     ring_of,
-    ring_weight,
 )
 
 __all__ = [
@@ -25,7 +23,6 @@ __all__ = [
     "EARTH_RADIUS_KM",
     "blank_to_null",
     "code_key",
-    "csv_fields",
     "csv_raw_fields",
     "csv_unquote",
     "haversine_km",
@@ -37,5 +34,4 @@ __all__ = [
     "prefix_flag",
     "ring_area",
     "ring_of",
-    "ring_weight",
 ]

@@ -21,7 +21,8 @@ US_TIMESTAMP_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 _CSV_FIELD = r'("(?:[^"]|"")*+"|[^,]*),'
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
-_DOUBLE_TEXT = r"(?i)^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|[+-]?inf(?:inity)?|nan)$"
+_DOUBLE_TEXT = r"(?i)^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|[+-]?infinity|nan)$"
+_US_TIMESTAMP_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} (?:AM|PM)$"
 
 
 def csv_raw_fields(line: ColumnOrName) -> Column:
@@ -41,11 +42,6 @@ def csv_unquote(field: ColumnOrName) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
-def csv_fields(line: ColumnOrName) -> Column:
-    """Array of the line's CSV fields as text, quotes removed; empty stays empty."""
-    return F.transform(csv_raw_fields(line), csv_unquote)
-
-
 def blank_to_null(text: ColumnOrName) -> Column:
     """Empty text becomes null; nothing is trimmed, so spaces stay."""
     return F.nullif(col(text), F.lit(""))
@@ -59,8 +55,10 @@ def prefix_flag(text: ColumnOrName, prefix: str = "t") -> Column:
 
 def parse_us_date(text: ColumnOrName) -> Column:
     """Calendar date of a ``MM/dd/yyyy hh:mm:ss AM|PM`` text; null when empty or not a valid date."""
-    t = blank_to_null(text)
-    return F.to_date(F.try_to_timestamp(t, F.lit(US_TIMESTAMP_FORMAT)))
+    t = col(text)
+    return F.when(
+        t.rlike(_US_TIMESTAMP_TEXT), F.to_date(F.try_to_timestamp(t, F.lit(US_TIMESTAMP_FORMAT)))
+    )
 
 
 def parse_int(text: ColumnOrName) -> Column:
@@ -70,12 +68,14 @@ def parse_int(text: ColumnOrName) -> Column:
 
 
 def parse_double(text: ColumnOrName) -> Column:
-    """Double of a decimal text (``nan``, ``inf`` and ``infinity`` in any case allowed), spaces ignored."""
+    """Double of a decimal text in range (``nan`` and ``infinity`` in any case allowed), spaces ignored."""
     t = F.trim(col(text))
-    return F.when(t.rlike(_DOUBLE_TEXT), t.try_cast("double"))
+    value = t.try_cast("double")
+    in_range = (F.abs(value) != float("inf")) | F.lower(t).endswith("infinity")
+    return F.when(t.rlike(_DOUBLE_TEXT) & in_range, value)
 
 
-def failed(text: ColumnOrName, parsed: Column) -> Column:
-    """True when a non-empty text did not parse."""
-    t = col(text)
+def failed(text: ColumnOrName, parsed: Column, trimmed: bool = False) -> Column:
+    """True when a non-empty text did not parse; ``trimmed`` texts may consist of spaces."""
+    t = F.trim(col(text)) if trimmed else col(text)
     return t.isNotNull() & (t != "") & parsed.isNull()

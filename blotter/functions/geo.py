@@ -56,8 +56,3 @@ def ring_of(km: ColumnOrName) -> Column:
 def ring_area(ring: ColumnOrName) -> Column:
     """Planar area in km² of the ring from d to d + 1 km: π·(2d + 1)."""
     return F.lit(math.pi) * (col(ring) * 2 + 1)
-
-
-def ring_weight(ring: ColumnOrName) -> Column:
-    """Inverse area of a ring, the weight one incident adds to its ring's density."""
-    return F.lit(1.0) / ring_area(ring)

@@ -1,17 +1,10 @@
 """K-means hotspots of incident positions (Lloyd's algorithm on DataFrames).
 
-Every full iteration is one distributed pass: inside each task, Arrow
-batches of points are assigned to their nearest centre with numpy and folded
-to k rows of sums (x, y, count); Spark adds the per-task rows.  Only k rows
-reach the driver, which computes the next centres.
-
-To need few full passes, the centres are first found on a bounded sample:
-a fixed-size set of points chosen by a seeded hash (a deterministic uniform
-sample) is seeded with k-means++ and iterated to convergence on the driver.
-The full-data iterations then start close to a fixed point and continue
-until the centres stop moving, so the result is a converged state of the
-whole data, not of the sample.  The points are checkpointed once (cutting
-lineage, surviving executor loss) and cached for the iterations.
+Equal positions are first joined into one weighted position, which loses nothing
+and makes every pass shorter.  A pass is one distributed job: tasks assign Arrow
+batches of positions to their nearest centre with numpy and fold them to k rows of
+sums, which Spark adds.  Only k rows reach the driver, which computes the next
+centres.  Passes go on until the centres stop moving.
 """
 
 from __future__ import annotations
@@ -23,45 +16,37 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_located
 from blotter.operators.relational import checkpoint_table
-from blotter.sources.feed import spread_small_input
 
-# Centres closer than this between iterations (degrees) count as converged.
-CONVERGED_DEGREES = 1e-10
-# Points used to find starting centres before the full-data iterations (320 kB on the driver).
-SAMPLE_POINTS = 20_000
+# Centres closer than this between passes (degrees) count as converged.
+CONVERGED_DEGREES = 1e-9
 
 
-def _nearest(centres: list[tuple[float, float]]) -> Column:
-    """Index of the nearest centre (Euclidean in degrees), ties to the lower index."""
+def _squared_distance(centres: list[tuple[float, float]]) -> Column:
+    """Squared distance of a position to its nearest centre."""
     x, y = F.col("x"), F.col("y")
-    options = [
-        F.struct(((x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))).alias("d"), F.lit(i).alias("i"))
-        for i, (cx, cy) in enumerate(centres)
-    ]
-    best = options[0] if len(options) == 1 else F.least(*options)
-    return best["i"]
-
-
-def _sample(points: DataFrame, size: int, seed: int) -> np.ndarray:
-    """Up to ``size`` points with the smallest seeded hash, as an (n, 2) array (fetched through Arrow)."""
-    ranked = points.orderBy(F.xxhash64(F.col("x"), F.col("y"), F.lit(seed)), "x", "y").limit(size)
-    table = ranked.select("x", "y").toArrow()
-    return np.column_stack([table.column("x").to_numpy(), table.column("y").to_numpy()]).astype(float).reshape(-1, 2)
-
-
-def _plus_plus(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k-means++ seeding on the sample: spread-out starting centres among distinct positions."""
-    rng = np.random.default_rng(seed)
-    distinct = np.unique(sample, axis=0)
-    k = min(k, len(distinct))
-    centres = [distinct[0]]
-    d2 = ((distinct - centres[0]) ** 2).sum(axis=1)
-    while len(centres) < k:
-        total = d2.sum()
-        pick = int(rng.choice(len(distinct), p=d2 / total)) if total > 0 else len(centres)
-        centres.append(distinct[pick])
-        d2 = np.minimum(d2, ((distinct - distinct[pick]) ** 2).sum(axis=1))
-    return np.array(centres)
+    each = [(x - F.lit(a)) * (x - F.lit(a)) + (y - F.lit(b)) * (y - F.lit(b)) for a, b in centres]
+    return each[0] if len(each) == 1 else F.least(*each)
+
+
+def _starting_centres(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
+    """k positions drawn one by one, each likelier the more points lie far from those before.
+
+    A position's key is an exponential draw over its weight; the smallest key of all is a
+    draw in proportion to the weights.  Fewer than k distinct positions give fewer centres.
+    """
+    centres: list[tuple[float, float]] = []
+    for turn in range(k):
+        draw = (F.pmod(F.xxhash64("x", "y", F.lit(seed + turn)), F.lit(1 << 30)) + 1) / ((1 << 30) + 1)
+        weight = F.col("n") * (_squared_distance(centres) if centres else F.lit(1.0))
+        best = (
+            points.where(weight > 0)
+            .agg(F.min(F.struct((-F.log(draw) / weight).alias("key"), "x", "y")).alias("best"))
+            .first()["best"]
+        )
+        if best is None:
+            break
+        centres.append((best["x"], best["y"]))
+    return centres
 
 
 def _assign(x: np.ndarray, y: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -72,71 +57,35 @@ def _assign(x: np.ndarray, y: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return d.argmin(axis=1)
 
 
-def _lloyd_local(sample: np.ndarray, centres: np.ndarray, max_iter: int = 500) -> np.ndarray:
-    """Lloyd iterations on the driver-side sample until the centres stop moving."""
-    x, y = sample[:, 0], sample[:, 1]
-    k = len(centres)
-    for _ in range(max_iter):
-        label = _assign(x, y, centres)
-        n = np.bincount(label, minlength=k)
-        new = centres.copy()
-        hit = n > 0
-        new[hit, 0] = np.bincount(label, weights=x, minlength=k)[hit] / n[hit]
-        new[hit, 1] = np.bincount(label, weights=y, minlength=k)[hit] / n[hit]
-        if np.abs(new - centres).sum(axis=1).max() <= CONVERGED_DEGREES:
-            return new
-        centres = new
-    return centres
-
-
-def _farthest_point(points: DataFrame, centres: list[tuple[float, float]]) -> tuple[float, float]:
-    """The point farthest from its nearest centre, used to reseed an empty cluster."""
-    x, y = F.col("x"), F.col("y")
-    dists = [(x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy)) for cx, cy in centres]
-    nearest = dists[0] if len(dists) == 1 else F.least(*dists)
-    row = points.orderBy(nearest.desc(), x, y).select("x", "y").first()
-    return (row["x"], row["y"])
-
-
 def _fold_partition(centres: np.ndarray):
-    """Per-partition fold: nearest-centre sums of x and y and counts, k rows per task."""
+    """Per-partition fold: weighted sums of x and y and weights per nearest centre."""
     k = len(centres)
 
     def fold(batches):
-        sx, sy, n = np.zeros(k), np.zeros(k), np.zeros(k, dtype=np.int64)
+        sums = np.zeros((3, k))
         for b in batches:
-            x = b.column(0).to_numpy(zero_copy_only=False)
-            y = b.column(1).to_numpy(zero_copy_only=False)
+            x, y, n = (b.column(i).to_numpy(zero_copy_only=False).astype(float) for i in range(3))
             label = _assign(x, y, centres)
-            sx += np.bincount(label, weights=x, minlength=k)
-            sy += np.bincount(label, weights=y, minlength=k)
-            n += np.bincount(label, minlength=k)
+            for i, values in enumerate((x * n, y * n, n)):
+                sums[i] += np.bincount(label, weights=values, minlength=k)
         yield pa.RecordBatch.from_pydict(
-            {"cluster": np.arange(k, dtype=np.int32), "sx": sx, "sy": sy, "n": n}
+            {"cluster": np.arange(k, dtype=np.int32), "sx": sums[0], "sy": sums[1], "n": sums[2]}
         )
 
     return fold
 
 
-def _cluster_sums(points: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float, int]]:
-    """One pass: (mean x, mean y, count) per cluster for the nearest-centre assignment.
-
-    The assignment runs on Arrow batches with numpy inside each task (the
-    centres change every iteration, so a JVM expression with them as literals
-    would be compiled anew each time); Spark sums the k partial rows per task.
-    """
-    fold = _fold_partition(np.array(centres, dtype=float))
-    partial = points.select("x", "y").mapInArrow(fold, "cluster int, sx double, sy double, n long")
+def _cluster_means(points: DataFrame, centres: list[tuple[float, float]]) -> list[tuple[float, float, int]]:
+    """One pass: (mean x, mean y, points) per nearest centre; an empty one keeps its place."""
+    partial = points.select("x", "y", "n").mapInArrow(
+        _fold_partition(np.array(centres, dtype=float)), "cluster int, sx double, sy double, n double"
+    )
     rows = partial.groupBy("cluster").agg(F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"))
-    got = {r["cluster"]: r for r in rows.collect()}
-    out = []
-    for i in range(len(centres)):
-        r = got.get(i)
-        if r is None or not r["n"]:
-            out.append((None, None, 0))
-        else:
-            out.append((r["sx"] / r["n"], r["sy"] / r["n"], int(r["n"])))
-    return out
+    means = [(x, y, 0) for x, y in centres]
+    for r in rows.collect():
+        if r["n"]:
+            means[r["cluster"]] = (r["sx"] / r["n"], r["sy"] / r["n"], int(r["n"]))
+    return means
 
 
 def kmeans(
@@ -145,33 +94,40 @@ def kmeans(
     *,
     lat: str = "latitude",
     lng: str = "longitude",
-    max_iter: int = 300,
+    max_passes: int = 2000,
     seed: int = 42,
-    sample_points: int = SAMPLE_POINTS,
 ) -> DataFrame:
     """Converged k-means clusters of located positions: cluster, latitude, longitude, n.
 
-    Iterates over all points until no centre moves more than
-    ``CONVERGED_DEGREES``; then every point's nearest centre is the centre of
-    its cluster and each centre is the mean of its points.  An emptied
-    cluster is reseeded at the point farthest from its centre, so all k
-    clusters hold points whenever there are at least k distinct positions.
+    Every point belongs to its nearest centre and each centre is the mean of its
+    points.  A cluster that loses all points restarts at the position farthest from
+    every centre, so there are k clusters whenever there are k distinct positions.
+    Raises ``RuntimeError`` if the centres still move after ``max_passes``.
     """
+    spark = df.sparkSession
     located = df.where(is_located(lat, lng)).select(F.col(lat).alias("x"), F.col(lng).alias("y"))
-    points = checkpoint_table(spread_small_input(located)).cache()
-    sample = _sample(points, sample_points, seed)
-    if len(sample) == 0:
-        return df.sparkSession.createDataFrame([], "cluster int, latitude double, longitude double, n bigint")
-    start = _lloyd_local(sample, _plus_plus(sample, k, seed))
-    centres = [(float(a), float(b)) for a, b in start]
-    for _ in range(max_iter):
-        stats = _cluster_sums(points, centres)
-        new = [(s[0], s[1]) if s[2] else _farthest_point(points, centres) for s in stats]
-        moved = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centres))
-        centres = new
-        if moved <= CONVERGED_DEGREES and all(s[2] for s in stats):
-            break
-    final = points.groupBy(_nearest(centres).alias("cluster")).agg(
-        F.avg("x").alias("latitude"), F.avg("y").alias("longitude"), F.count(F.lit(1)).alias("n")
+    points = checkpoint_table(located.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))).cache()
+    try:
+        centres = _starting_centres(points, k, seed)
+        for _ in range(max_passes if centres else 0):
+            means = _cluster_means(points, centres)
+            new = [(x, y) for x, y, _ in means]
+            empty = [i for i, mean in enumerate(means) if not mean[2]]
+            if empty:
+                far = points.select(_squared_distance(new).alias("far"), "x", "y")
+                best = far.agg(F.max(F.struct("far", "x", "y")).alias("best")).first()["best"]
+                new[empty[0]] = (best["x"], best["y"])
+            moved = max(abs(a[0] - b[0]) + abs(a[1] - b[1]) for a, b in zip(new, centres))
+            if not empty and moved <= CONVERGED_DEGREES:
+                break
+            centres = new
+        else:
+            if centres:
+                raise RuntimeError(f"k-means did not converge in {max_passes} passes")
+            means = []
+    finally:
+        points.unpersist()
+    return spark.createDataFrame(
+        [(i, x, y, n) for i, (x, y, n) in enumerate(means)],
+        "cluster int, latitude double, longitude double, n bigint",
     )
-    return final.select(F.col("cluster").cast("int"), "latitude", "longitude", "n").orderBy("cluster")

@@ -82,3 +82,17 @@ def district_code_matrix(incidents: DataFrame, codes: DataFrame) -> DataFrame:
 def code_frequency_by_group(incidents: DataFrame, by: str = "district") -> DataFrame:
     """Rows per (group, reported code), nulls as their own groups."""
     return incidents.groupBy(by, "iucr").agg(F.count(F.lit(1)).alias("n"))
+
+
+def usage_by_year(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """Incidents per code row and year of the table; a code without incidents has zeros.
+
+    The years, a few dozen, are one array that every code row explodes.
+    """
+    counts = incidents.groupBy("iucr", "incident_year").agg(F.count(F.lit(1)).alias("n"))
+    years = counts.agg(F.collect_set("incident_year").alias("years")).scalar()
+    rows = codes.select("code", "primary_desc", "secondary_desc", F.explode(years).alias("incident_year"))
+    used = counts.select(F.col("iucr").alias("code"), "incident_year", "n").where("code IS NOT NULL")
+    return rows.join(used, ["code", "incident_year"], "left").select(
+        "code", "primary_desc", "secondary_desc", "incident_year", F.coalesce("n", F.lit(0)).alias("n")
+    )

@@ -1,16 +1,13 @@
 """Joins of incidents to the code dimension on the skewed offence-code key.
 
 One code can carry a third of all incidents, so a plain shuffle join would put
-that third into one task.  Three strategies return the same rows:
+that third into one task.  Two strategies return the same rows:
 
 ``"auto"``
     Let Catalyst choose.  It broadcasts the code side when its estimated size is
     under ``spark.sql.autoBroadcastJoinThreshold`` (a bound from file
     statistics) and otherwise sort-merge joins, where adaptive execution splits
     skewed partitions of the incident side.
-``"broadcast"``
-    Broadcast the code side after checking its row count against
-    ``broadcast_max_rows``; fall back to ``"salted"`` above it.
 ``"salted"``
     Replicate each code row once per salt and give each incident one salt
     derived from a hash of its own values, so a hot key spreads over
@@ -27,10 +24,8 @@ from pyspark.sql import functions as F
 
 # Number of salts per key used by the salted strategy.
 SALT_FACTOR = 10
-# Largest code side, in rows, that the broadcast strategy ships to every executor.
-BROADCAST_MAX_ROWS = 5_000_000
 
-STRATEGIES = ("auto", "broadcast", "salted")
+STRATEGIES = ("auto", "salted")
 _HOWS = ("inner", "left", "left_anti", "left_semi")
 
 
@@ -54,11 +49,6 @@ def replicate_rows(df: DataFrame, factor: int = SALT_FACTOR, name: str = "salt")
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(factor - 1))))
 
 
-def _check_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that plus one."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_codes(
     facts: DataFrame,
     codes: DataFrame,
@@ -68,7 +58,6 @@ def join_codes(
     fact_key: str = "iucr",
     code_key: str = "code",
     salt_factor: int = SALT_FACTOR,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join facts to a code dimension on ``facts[fact_key] == codes[code_key]``.
 
@@ -84,12 +73,6 @@ def join_codes(
     if clash:
         raise ValueError(f"fact and code columns overlap: {sorted(clash)}")
 
-    if strategy == "broadcast":
-        if _check_rows(codes, broadcast_max_rows):
-            cond = facts[fact_key] == codes[code_key]
-            return facts.join(F.broadcast(codes), cond, how)
-        strategy = "salted"
-
     if strategy == "auto":
         return facts.join(codes, facts[fact_key] == codes[code_key], how)
 

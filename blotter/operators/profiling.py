@@ -24,11 +24,6 @@ def value_counts(df: DataFrame, column: str, name: str = "n") -> DataFrame:
     )
 
 
-def row_count(df: DataFrame, name: str = "n") -> DataFrame:
-    """One row holding the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def dataset_profile(incidents: DataFrame, raw_codes: DataFrame) -> DataFrame:
     """One row: incident rows, code rows and code rows whose index flag is set.
 
@@ -48,19 +43,20 @@ def dataset_profile(incidents: DataFrame, raw_codes: DataFrame) -> DataFrame:
 
 def join_coverage(incidents: DataFrame, codes: DataFrame, *, strategy: str = "auto") -> DataFrame:
     """One row: the number of (incident, code row) pairs that join on the code key."""
-    joined = join_codes(incidents.select("iucr"), codes.select("code"), "inner", strategy=strategy)
-    return joined.agg(F.count(F.lit(1)).alias("n_joined"))
+    counts = incidents.groupBy("iucr").agg(F.count(F.lit(1)).alias("n"))
+    joined = join_codes(counts, codes.select("code"), "inner", strategy=strategy)
+    return joined.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_joined"))
 
 
 def orphan_groups(incidents: DataFrame, codes: DataFrame, *, strategy: str = "auto") -> DataFrame:
     """Orphan rows counted per (iucr, primary_type, description).
 
     Both the missing-code audit and the candidate rows derive from this small
-    aggregate, so the anti-join runs once and only the aggregate is reused.
+    aggregate.  Incidents are counted before the anti-join, so a hot code is a few
+    rows per task when it is shuffled.
     """
-    facts = incidents.select("iucr", "primary_type", "description")
-    orphan_rows = join_codes(facts, codes.select("code"), "left_anti", strategy=strategy)
-    return orphan_rows.groupBy("iucr", "primary_type", "description").agg(F.count(F.lit(1)).alias("n"))
+    groups = incidents.groupBy("iucr", "primary_type", "description").agg(F.count(F.lit(1)).alias("n"))
+    return join_codes(groups, codes.select("code"), "left_anti", strategy=strategy)
 
 
 def missing_code_audit(groups: DataFrame) -> DataFrame:
@@ -100,7 +96,10 @@ def category_text_variants(df: DataFrame, column: str = "primary_type") -> DataF
     one small row per distinct text.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    canon = counts.withColumn("canonical", F.upper(F.trim(F.col(column))))
+    # Characters whose upper-case form is longer (sharp s) stay as they are.
+    letters = F.split(F.trim(F.col(column)), "")
+    upper = F.transform(letters, lambda c: F.when(F.length(F.upper(c)) <= 1, F.upper(c)).otherwise(c))
+    canon = counts.withColumn("canonical", F.array_join(upper, ""))
     w = Window.partitionBy("canonical")
     return canon.withColumn("_variants", F.count(F.lit(1)).over(w)).where("_variants >= 2").select(
         "canonical", column, "n"

@@ -117,17 +117,6 @@ def dense_counts(
     return full.select(row_key, col_key, F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(value))
 
 
-def map_partitions(
-    df: DataFrame, fn: Callable[[Iterator], Iterator], schema: T.StructType | str
-) -> DataFrame:
-    """Run ``fn`` once per partition on Arrow record batches (``mapInArrow``).
-
-    ``fn`` receives an iterator of ``pyarrow.RecordBatch`` and yields record
-    batches of ``schema``.  It must be safe to run again when a task retries.
-    """
-    return df.mapInArrow(fn, schema)
-
-
 def repartition_rows(df: DataFrame, n: int, shuffle: bool = True, *keys: str) -> DataFrame:
     """Change the number of partitions: a hash shuffle on ``keys`` (or round robin), or a merge without shuffle."""
     if not shuffle:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import fs
@@ -66,6 +66,32 @@ def revision_summary(df: DataFrame, key: str = "id") -> DataFrame:
     return per_id
 
 
+def version_changes(df: DataFrame, key: str = "id", time: str = "updated_at", shown: tuple[str, ...] = ()) -> DataFrame:
+    """Each version of a report that has an earlier one, with the names of the columns that changed.
+
+    Rows equal in ``key`` and ``time`` are copies and form one version.  Null equals null
+    and differs from every value.  ``shown`` columns come with both values.
+    """
+    compared = [c for c in df.columns if c not in (key, time)]
+    versions = df.groupBy(key, time).agg(F.min(F.struct(*compared)).alias("now"))
+    with_previous = versions.withColumn(
+        "before", F.lag(F.struct(time, "now")).over(Window.partitionBy(key).orderBy(time))
+    ).where("before IS NOT NULL")
+    changes = [F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.now.{c}")), F.lit(c)) for c in compared]
+    both = [
+        column.alias(f"{c}_{when}")
+        for c in shown
+        for when, column in (("before", F.col(f"before.now.{c}")), ("after", F.col(f"now.{c}")))
+    ]
+    return with_previous.select(
+        key,
+        F.col(f"before.{time}").alias(f"previous_{time}"),
+        time,
+        F.array_compact(F.array(*changes)).alias("changed_columns"),
+        *both,
+    )
+
+
 def shared_groups(df: DataFrame, group: str, member: str) -> DataFrame:
     """Groups (non-null ``group``) held by at least two distinct ``member`` values, with those members sorted.
 

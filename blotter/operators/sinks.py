@@ -2,14 +2,13 @@
 
 ``foreach_partition`` hands every partition's rows to a sink object made on
 the executor.  Tasks can be retried, so sinks must be idempotent: the file
-outbox below names each output file by the partition's content digest and
-writes it with a rename, so a retried task replaces its own file instead of
-adding a second copy.
+outbox below names each output file by its partition and puts it in place with
+a rename, so a retried task replaces its own file instead of adding a second
+copy, in whatever order its rows come.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable, Iterable, Iterator
 
@@ -42,10 +41,9 @@ def foreach_partition(df: DataFrame, make_sink: Callable[[], object]) -> None:
 class JsonOutbox:
     """Sink that writes a partition's rows as one JSON-lines file in a shared folder.
 
-    Rows stream into a temporary file while a SHA-256 of the payload is
-    accumulated; the file is then renamed to that digest.  A retried or
-    speculative copy of a task therefore lands on the same name, leaving one
-    file per partition content.
+    Rows stream into a temporary file, which is then renamed after the partition.  A
+    retried or speculative copy of a task lands on the same name, so each run of a sink
+    needs a folder of its own.
     """
 
     def __init__(self, folder: str):
@@ -55,20 +53,23 @@ class JsonOutbox:
         import uuid
 
         from pyarrow import fs as pafs
+        from pyspark import TaskContext
 
         filesystem, base = pafs.FileSystem.from_uri(self.folder)
         filesystem.create_dir(base, recursive=True)
         tmp = f"{base}/.{uuid.uuid4().hex}.tmp"
-        digest = hashlib.sha256()
         written = 0
         with filesystem.open_output_stream(tmp) as out:
             for r in rows:
                 line = (json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) + "\n").encode("utf-8")
-                digest.update(line)
                 out.write(line)
                 written += 1
         if written:
-            filesystem.move(tmp, f"{base}/{digest.hexdigest()}.json")
+            context = TaskContext.get()
+            final = f"{base}/part-{context.partitionId() if context else 0:05d}.json"
+            if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
+                filesystem.delete_file(final)
+            filesystem.move(tmp, final)
         else:
             filesystem.delete_file(tmp)
 
@@ -103,7 +104,7 @@ def _summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         located += int(np.asarray(b.column("_located").to_numpy(zero_copy_only=False)).sum())
         h = b.column("_hash").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
         if h.size:
-            digest ^= np.bitwise_xor.reduce(h)
+            digest = np.add.reduce(np.append(h, digest))
         ts = b.column("updated_at").drop_null()
         if len(ts):
             lo, hi = pc.min(ts).as_py(), pc.max(ts).as_py()
@@ -136,9 +137,10 @@ def partition_summary(incidents: DataFrame) -> DataFrame:
     """One summary row per partition: rows, located rows, update span and an order-free digest.
 
     Row hashes are computed JVM-side (``xxhash64`` over all columns); the
-    per-partition fold runs once per partition on Arrow batches.  The XOR of
-    all partition digests equals the XOR of all row hashes, whatever the
-    partitioning, so it checks that a copy of the table holds the same rows.
+    per-partition fold runs once per partition on Arrow batches.  The wrapping sum
+    of all partition digests equals that of all row hashes, whatever the
+    partitioning, so it checks that a copy of the table holds the same rows, each
+    as often.
     """
     from blotter.functions.geo import is_located
 

@@ -296,3 +296,16 @@ def arrest_domestic_code_intersection(spark: SparkSession, folder: str) -> DataF
 ARREST_DOMESTIC_CODE_INTERSECTION_SQL = """
 SELECT iucr FROM incidents WHERE arrest INTERSECT SELECT iucr FROM incidents WHERE domestic
 """
+
+
+def code_usage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents per code table row and year, zeros included, to see codes fall out of use."""
+    return code_stats.usage_by_year(incidents(spark, folder), codes(spark, folder))
+
+
+CODE_USAGE_BY_YEAR_SQL = f"""
+WITH k AS ({SQL_CODES}), y AS (SELECT DISTINCT incident_year FROM incidents),
+n AS (SELECT iucr, incident_year, count(*) AS n FROM incidents GROUP BY ALL)
+SELECT k.code, primary_desc, secondary_desc, y.incident_year, coalesce(n.n, 0) AS n
+FROM k CROSS JOIN y LEFT JOIN n ON n.iucr = k.code AND n.incident_year = y.incident_year
+"""

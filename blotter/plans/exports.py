@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from blotter.operators import files as file_ops
 from blotter.operators import joins, sinks
 from blotter.plans.common import codes, incidents
-from blotter.session import output_path
+from blotter.session import run_path
 from blotter.schemas import FEED_FIELDS
 from blotter.sources.feed import TYPED_LINE_COLUMNS
 
 
 def partitioned_incident_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the incidents partitioned by year, replacing the folder, and read them back."""
-    out = output_path(spark, "partitioned_incident_export")
+    """Write the incidents partitioned by year into a fresh folder and read them back."""
+    out = run_path(spark, "partitioned_incident_export")
     file_ops.write_partitioned(incidents(spark, folder), out, "incident_year")
     return file_ops.read_partitioned(spark, out, "incident_year")
 
@@ -28,8 +28,8 @@ PARTITIONED_INCIDENT_EXPORT_SQL = "SELECT * FROM incidents"
 
 
 def incident_text_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write incidents as feed-format CSV lines, replacing the folder, and read them back typed."""
-    out = output_path(spark, "incident_text_export")
+    """Write incidents as feed-format CSV lines into a fresh folder and read them back typed."""
+    out = run_path(spark, "incident_text_export")
     file_ops.write_text_lines(file_ops.incident_feed_lines(incidents(spark, folder)), out)
     typed = file_ops.typed_text_lines(file_ops.read_text_lines(spark, out))
     return typed.select(*TYPED_LINE_COLUMNS[2:])
@@ -66,9 +66,7 @@ def orphan_alert_sink(spark: SparkSession, folder: str) -> DataFrame:
     The outbox is a JSON-lines folder below the shared folder; each run sends
     into a fresh sub-folder so the returned rows are this run's alerts.
     """
-    import uuid
-
-    outbox = output_path(spark, "orphan_alert_sink", uuid.uuid4().hex)
+    outbox = run_path(spark, "orphan_alert_sink")
     orphans = joins.orphans(incidents(spark, folder), codes(spark, folder)).select(
         "id", "updated_at", "iucr", "primary_type", "description", "district", "occurred_at"
     )

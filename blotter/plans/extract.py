@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from blotter.operators import profiling, relational, revisions
 from blotter.plans.common import SQL_LOCATED, incidents
 from blotter.schemas import INCIDENT_COLUMNS
-from blotter.session import output_path
+from blotter.schemas import INCIDENT_COLUMNS
+from blotter.session import run_path
 
 # Moment used by the as-of view when none is given.
 DEFAULT_AS_OF = dt.datetime(2015, 1, 1)
@@ -155,14 +156,10 @@ GROUP BY case_number HAVING count(DISTINCT id) >= 2
 def upsert_incident_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Current state of every report: the latest version per id, merged into a keyed table.
 
-    The extract is merged into a current-state table below the session's
-    shared folder, one table per input folder; the table holds one row per id
-    whatever the batching, and merging the same extract again changes nothing.
+    The table is new in each run, so it holds this extract's ids only.  To keep one
+    up to date over many extracts, pass its path to ``revisions.merge_latest``.
     """
-    import hashlib
-
-    source = hashlib.sha256(folder.encode("utf-8")).hexdigest()[:16]
-    target = output_path(spark, "upsert_incident_revisions", source)
+    target = run_path(spark, "upsert_incident_revisions")
     return revisions.merge_latest(spark, target, incidents(spark, folder))
 
 
@@ -205,3 +202,53 @@ WHERE beat IS NOT NULL AND district IS NOT NULL
        OR TRY_CAST(substr(beat, 1, 2) AS INTEGER) IS DISTINCT FROM TRY_CAST(district AS INTEGER))
 GROUP BY beat, district
 """
+
+
+def incident_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """For each revised report, what changed from one version to the next."""
+    return revisions.version_changes(incidents(spark, folder), shown=("arrest", "description", "iucr"))
+
+
+def _revision_diff_sql() -> str:
+    compared = [c for c in INCIDENT_COLUMNS if c not in ("id", "updated_at")]
+    changes = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in compared)
+    previous = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in ["updated_at", *compared])
+    shown = ", ".join(f"p_{c} AS {c}_before, {c} AS {c}_after" for c in ("arrest", "description", "iucr"))
+    return f"""
+WITH v AS (SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, updated_at) AS k FROM incidents) WHERE k = 1),
+d AS (SELECT *, {previous} FROM v WINDOW w AS (PARTITION BY id ORDER BY updated_at))
+SELECT id, p_updated_at AS previous_updated_at, updated_at,
+       list_filter([{changes}], lambda c: c IS NOT NULL) AS changed_columns, {shown}
+FROM d WHERE p_updated_at IS NOT NULL
+"""
+
+
+INCIDENT_REVISION_DIFF_SQL = _revision_diff_sql()
+
+
+def annual_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports and arrests by year, district and national offence class, with all subtotals.
+
+    Each report counts once, in its latest version.
+    """
+    columns = ["id", "updated_at", "incident_year", "district", "fbi_code", "arrest"]
+    reports = revisions.latest_per_key(incidents(spark, folder).select(*columns))
+    inside = lambda c: F.grouping(c) == 0
+    return reports.cube("incident_year", "district", "fbi_code").agg(
+        inside("incident_year").alias("by_year"),
+        inside("district").alias("by_district"),
+        inside("fbi_code").alias("by_class"),
+        F.count(F.lit(1)).alias("n_reports"),
+        F.count_if("arrest").alias("n_arrests"),
+    ).select("by_year", "by_district", "by_class", "incident_year", "district", "fbi_code", "n_reports", "n_arrests")
+
+
+ANNUAL_STATISTICS_SQL = """
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS k
+                          FROM incidents) WHERE k = 1)
+SELECT grouping(incident_year) = 0 AS by_year, grouping(district) = 0 AS by_district,
+       grouping(fbi_code) = 0 AS by_class, incident_year, district, fbi_code,
+       count(*) AS n_reports, count(*) FILTER (arrest) AS n_arrests
+FROM r GROUP BY CUBE (incident_year, district, fbi_code)
+"""

@@ -15,7 +15,7 @@ from blotter.functions.feed import failed, parse_double, parse_int, parse_us_dat
 from blotter.operators import files as file_ops
 from blotter.plans.common import files, raw_codes
 from blotter.schemas import FEED_DOUBLE_FIELDS, FEED_FIELDS, FEED_INT_FIELDS
-from blotter.session import output_path
+from blotter.session import run_path
 from blotter.sources import codes as code_source
 from blotter.sources import feed
 
@@ -100,18 +100,17 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_incident_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the drop into typed incident rows; write them and the quarantined lines.
 
-    Both tables are written in one pass below the session's shared folder
-    (``<shared>/blotter/ingest_incident_files``); the typed rows are returned
-    from the written table.
+    Both tables are written in one pass into a fresh folder below the session's
+    shared folder; the typed rows are returned from the written table.
     """
-    out = output_path(spark, "ingest_incident_files")
+    out = run_path(spark, "ingest_incident_files")
     feed.write_ingest(feed.parse_feed(files(spark, folder)), out)
     return feed.read_ingested(spark, out)
 
 
 def ingest_offence_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw code table into the code dimension, write it and return the written rows."""
-    out = output_path(spark, "ingest_offence_codes")
+    out = run_path(spark, "ingest_offence_codes")
     code_source.write_codes(code_source.type_codes(raw_codes(spark, folder)), out)
     return spark.read.parquet(out)
 
@@ -272,7 +271,7 @@ def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     Reasons: ``field_count`` (not 22 fields), else the first typed group that
     fails: ``bad_date``, ``bad_integer`` or ``bad_decimal``.  A line counts once.
     """
-    lines = feed.data_lines(feed.file_lines(feed.spread_small_input(files(spark, folder))))
+    lines = feed.data_lines(feed.file_lines(files(spark, folder)))
     fields = F.col("fields")
 
     def any_failed(names, parse):

@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 
 from blotter import fs
 from blotter.operators import profiling, spatial
-from blotter.session import output_path
+from blotter.session import run_path
 from blotter.sources import feed
 from blotter.sources.codes import type_codes
+from blotter.sources.csv import read_raw_codes_csv
 from blotter.sources.tables import INCIDENT_FILES, OFFENCE_CODES, table_path
+from blotter.streaming.source import read_drop
 
 REPORTS = (
     "dataset_profile",
@@ -54,11 +56,25 @@ def run_job(
     """
     _require(spark, files_path, "incident files")
     _require(spark, codes_path, "offence codes")
-    raw_codes = spark.read.parquet(codes_path)
+    return analyse(spark.read.parquet(files_path), spark.read.parquet(codes_path), out, strategy=strategy)
+
+
+def run_csv_job(
+    spark: SparkSession, incident_dir: str, codes_csv: str, out: str, *, strategy: str = "auto"
+) -> dict[str, str]:
+    """Run the analysis job on the portal's own files: a folder of incident CSV files and a code file."""
+    _require(spark, incident_dir, "incident files")
+    _require(spark, codes_csv, "offence codes")
+    return analyse(read_drop(spark, incident_dir), read_raw_codes_csv(spark, codes_csv), out, strategy=strategy)
+
+
+def analyse(files: DataFrame, raw_codes: DataFrame, out: str, *, strategy: str = "auto") -> dict[str, str]:
+    """Parse ``files``, write typed and malformed lines and every report below ``out``."""
+    spark = files.sparkSession
     codes = type_codes(raw_codes)
 
     ingest_dir = f"{out}/ingest"
-    feed.write_ingest(feed.parse_feed(spark.read.parquet(files_path)), ingest_dir)
+    feed.write_ingest(feed.parse_feed(files), ingest_dir)
     incidents = feed.feed_as_incidents(feed.read_ingested(spark, ingest_dir))
 
     paths = {"ingest": ingest_dir}
@@ -102,10 +118,9 @@ def read_report(spark: SparkSession, paths: dict[str, str], name: str) -> DataFr
 def incident_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job on ``folder``'s drop and code table; return the written radial density.
 
-    Outputs go below the session's shared folder
-    (``<shared>/blotter/incident_analysis_job``).
+    Outputs go into a fresh folder below the session's shared folder.
     """
-    out = output_path(spark, "incident_analysis_job")
+    out = run_path(spark, "incident_analysis_job")
     paths = run_job(
         spark,
         table_path(folder, INCIDENT_FILES),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,8 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``output_path(spark, "exports", "incidents")``."""
     base = shared_dir(spark)
     return "/".join([base, "blotter", *parts])
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A folder below the shared folder that no earlier run has used."""
+    return output_path(spark, name, uuid.uuid4().hex)

@@ -110,22 +110,6 @@ def is_header_line(line: Column) -> Column:
     return F.coalesce(line.rlike('^(id|"id")(,|$)'), F.lit(False))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when it has fewer partitions than the cluster has.
-
-    A small drop can sit in one Parquet row group, which Spark reads in one
-    task; parsing is CPU-heavy, so such an input is redistributed first.  A
-    large input already has at least as many splits as cores and is left as
-    it is, with no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_blank``, ``is_header``, ``fields`` (CSV fields as written) and ``n_fields`` to every line.
 
@@ -165,7 +149,7 @@ def typed_field(fields: Column, name: str) -> tuple[Column, Column | None]:
         value = parse_double(text)
     else:
         return blank_to_null(text), None
-    return value, failed(text, value)
+    return value, failed(text, value, trimmed=name not in FEED_DATE_FIELDS)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -200,7 +184,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def parse_feed(files: DataFrame) -> DataFrame:
     """Every data line of the drop, typed, with its text, field count and ``well_formed`` flag."""
-    return parse_records(data_lines(file_lines(spread_small_input(files))))
+    return parse_records(data_lines(file_lines(files)))
 
 
 def typed_lines(parsed: DataFrame) -> DataFrame:

@@ -46,8 +46,10 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
 
 
-def _parsed(spark: SparkSession, root: str, files_per_batch: int | None) -> DataFrame:
-    return feed.parse_feed(read_drop_stream(spark, root, files_per_batch))
+def _parsed(spark: SparkSession, root: str | DataFrame, files_per_batch: int | None) -> DataFrame:
+    """Typed lines of a landing folder, or of a stream of delivered files."""
+    files = root if isinstance(root, DataFrame) else read_drop_stream(spark, root, files_per_batch)
+    return feed.parse_feed(files)
 
 
 def _batch_dir(base: str, batch_id: int) -> str:
@@ -60,7 +62,7 @@ def _batch_dir(base: str, batch_id: int) -> str:
 
 def start_ingest(
     spark: SparkSession,
-    root: str,
+    root: str | DataFrame,
     out: str,
     checkpoint: str,
     *,
@@ -97,7 +99,7 @@ def feed_typed_schema() -> T.StructType:
     )
 
 
-def ingest(spark: SparkSession, root: str, out: str, checkpoint: str, **kw) -> DataFrame:
+def ingest(spark: SparkSession, root: str | DataFrame, out: str, checkpoint: str, **kw) -> DataFrame:
     """Run the ingest stream over every delivered file and return the typed rows."""
     _run(start_ingest(spark, root, out, checkpoint, **kw))
     return read_stream_ingest(spark, out)
@@ -112,7 +114,7 @@ UPSERT_ORDER = ["updated_on", "modified_at", "file_path", "line_number"]
 
 def start_upsert(
     spark: SparkSession,
-    root: str,
+    root: str | DataFrame,
     target: str,
     quarantine: str,
     checkpoint: str,
@@ -151,7 +153,7 @@ def read_current_state(spark: SparkSession, target: str) -> DataFrame:
     return current.select(*FEED_FIELDS)
 
 
-def upsert(spark: SparkSession, root: str, target: str, quarantine: str, checkpoint: str, **kw) -> DataFrame:
+def upsert(spark: SparkSession, root: str | DataFrame, target: str, quarantine: str, checkpoint: str, **kw) -> DataFrame:
     """Run the upsert stream over every delivered file and return the current state."""
     _run(start_upsert(spark, root, target, quarantine, checkpoint, **kw))
     return read_current_state(spark, target)
@@ -170,7 +172,7 @@ def _overwrite(out: str) -> Callable[[DataFrame, int], None]:
 
 def start_code_counts(
     spark: SparkSession,
-    root: str,
+    root: str | DataFrame,
     out: str,
     checkpoint: str,
     *,
@@ -188,7 +190,7 @@ def start_code_counts(
     return _start(writer, trigger)
 
 
-def code_counts(spark: SparkSession, root: str, out: str, checkpoint: str, **kw) -> DataFrame:
+def code_counts(spark: SparkSession, root: str | DataFrame, out: str, checkpoint: str, **kw) -> DataFrame:
     """Run the code-count stream over every delivered file and return the counts."""
     _run(start_code_counts(spark, root, out, checkpoint, **kw))
     if not fs.exists(spark, out):
@@ -198,7 +200,7 @@ def code_counts(spark: SparkSession, root: str, out: str, checkpoint: str, **kw)
 
 def start_centroid(
     spark: SparkSession,
-    root: str,
+    root: str | DataFrame,
     out: str,
     checkpoint: str,
     *,
@@ -232,7 +234,7 @@ def read_centroid(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def centroid(spark: SparkSession, root: str, out: str, checkpoint: str, **kw) -> DataFrame:
+def centroid(spark: SparkSession, root: str | DataFrame, out: str, checkpoint: str, **kw) -> DataFrame:
     """Run the centroid stream over every delivered file and return the running centroid."""
     _run(start_centroid(spark, root, out, checkpoint, **kw))
     return read_centroid(spark, out)
@@ -244,7 +246,7 @@ def centroid(spark: SparkSession, root: str, out: str, checkpoint: str, **kw) ->
 
 def start_orphan_monitor(
     spark: SparkSession,
-    root: str,
+    root: str | DataFrame,
     codes: DataFrame,
     out: str,
     checkpoint: str,
@@ -267,7 +269,7 @@ def start_orphan_monitor(
     return _start(writer, trigger)
 
 
-def orphan_monitor(spark: SparkSession, root: str, codes: DataFrame, out: str, checkpoint: str, **kw) -> DataFrame:
+def orphan_monitor(spark: SparkSession, root: str | DataFrame, codes: DataFrame, out: str, checkpoint: str, **kw) -> DataFrame:
     """Run the orphan monitor over every delivered file and return the flagged lines."""
     _run(start_orphan_monitor(spark, root, codes, out, checkpoint, **kw))
     return spark.read.parquet(out)
@@ -279,7 +281,7 @@ def orphan_monitor(spark: SparkSession, root: str, codes: DataFrame, out: str, c
 
 def start_radial_density(
     spark: SparkSession,
-    root: str,
+    root: str | DataFrame,
     codes: DataFrame,
     out: str,
     checkpoint: str,
@@ -334,7 +336,7 @@ def density_from_positions(positions: DataFrame) -> DataFrame:
 
 
 def radial_density(
-    spark: SparkSession, root: str, codes: DataFrame, out: str, checkpoint: str, **kw
+    spark: SparkSession, root: str | DataFrame, codes: DataFrame, out: str, checkpoint: str, **kw
 ) -> DataFrame:
     """Run the density stream over every delivered file and return the rings, ordered."""
     _run(start_radial_density(spark, root, codes, out, checkpoint, **kw))
@@ -352,7 +354,7 @@ DEFAULT_WATERMARK = "30 days"
 
 def start_daily_counts(
     spark: SparkSession,
-    root: str,
+    root: str | DataFrame,
     out: str,
     checkpoint: str,
     *,
@@ -368,12 +370,13 @@ def start_daily_counts(
     day, with the newest batch winning.
     """
     typed = feed.typed_lines(_parsed(spark, root, files_per_batch)).where(F.col("date").isNotNull())
-    events = typed.select(F.col("date").cast("timestamp").alias("event_time"))
+    # Days count as UTC days from here on and back, whatever the session's time zone.
+    events = typed.select(F.timestamp_seconds(F.unix_date("date").cast("long") * 86400).alias("event_time"))
     daily = (
         events.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "n")
+        .select(F.date_from_unix_date((F.unix_seconds("window.start") / 86400).cast("int")).alias("day"), "n")
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -383,7 +386,7 @@ def start_daily_counts(
     return _start(writer, trigger)
 
 
-def daily_counts(spark: SparkSession, root: str, out: str, checkpoint: str, **kw) -> DataFrame:
+def daily_counts(spark: SparkSession, root: str | DataFrame, out: str, checkpoint: str, **kw) -> DataFrame:
     """Run the daily-count stream over every delivered file and return day, n."""
     _run(start_daily_counts(spark, root, out, checkpoint, **kw))
     current = revisions.read_current(spark, out)

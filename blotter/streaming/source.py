@@ -13,8 +13,11 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Files taken per micro-batch unless the caller says otherwise.
-DEFAULT_FILES_PER_BATCH = 64
+from blotter import fs
+from blotter.schemas import FILE_SCHEMA
+
+# Files taken per micro-batch unless the caller says otherwise: all that have arrived.
+DEFAULT_FILES_PER_BATCH = None
 
 
 def _relative_path(path: Column, root: str) -> Column:
@@ -56,3 +59,15 @@ def read_drop(spark: SparkSession, root: str) -> DataFrame:
     """The same files read once as a batch table (one row per file)."""
     df = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(root)
     return _files(df, root)
+
+
+def read_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Streaming DataFrame of a drop kept as a Parquet table, whose files arrive over time.
+
+    ``path`` is the table's folder, or its only file.
+    """
+    reader = spark.readStream.schema(FILE_SCHEMA)
+    if not fs.is_folder(spark, path):
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
     return root
 
 

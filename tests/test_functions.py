@@ -56,11 +56,11 @@ def test_integers_and_doubles(spark):
     assert ints == [7, 7, -3, None, None, None, None]
     doubles = _one_col(spark, [" 41.9", "nan", "NaN", "-Infinity", "inf", "1.0E-5", "1d", "0x10", "", "4e"], parse_double)
     assert doubles[0] == 41.9 and math.isnan(doubles[1]) and math.isnan(doubles[2])
-    assert doubles[3] == -math.inf and doubles[4] == math.inf and doubles[5] == 1e-5
+    assert doubles[3] == -math.inf and doubles[4] is None and doubles[5] == 1e-5
     assert doubles[6:] == [None, None, None, None]
 
 
-def test_csv_fields(spark):
+def test_csv_fields_are_split_and_unquoted(spark):
     lines = ['a,"x, y",,"d""e",', ",a", "", 'x,"ab"c,y', '"only"']
     got = _one_col(spark, lines, lambda c: F.transform(csv_raw_fields(c), csv_unquote))
     assert got == [["a", "x, y", "", 'd"e', ""], ["", "a"], [""], ["x", '"ab"c', "y"], ["only"]]

@@ -9,7 +9,7 @@ from blotter.operators import joins
 from blotter.plans.common import codes, incidents
 from blotter.sources.codes import type_codes
 
-STRATEGIES = ["auto", "broadcast", "salted"]
+STRATEGIES = ["auto", "salted"]
 
 
 def _multiset(df):
@@ -34,7 +34,7 @@ def tiny(spark):
 def test_strategies_agree_on_odd_rows(tiny, how):
     facts, dim = tiny
     results = [_multiset(joins.join_codes(facts, dim, how, strategy=s)) for s in STRATEGIES]
-    assert results[0] == results[1] == results[2]
+    assert results[0] == results[1]
 
 
 def test_odd_row_semantics(tiny):
@@ -58,13 +58,6 @@ def test_salted_plan_shuffles_on_the_salt(spark, sf_small):
     assert "SortMergeJoin" in plan and "_salt" in plan and "BroadcastHashJoin" not in plan
 
 
-def test_broadcast_falls_back_above_the_row_limit(spark, sf_small):
-    df = joins.join_codes(
-        incidents(spark, sf_small), codes(spark, sf_small), "inner", strategy="broadcast", broadcast_max_rows=10
-    )
-    assert "SortMergeJoin" in df._jdf.queryExecution().executedPlan().toString()
-
-
 def test_salts_are_deterministic_and_spread_the_hot_code(spark, sf_mid):
     inc = incidents(spark, sf_mid)
     a = joins.salt_rows(inc).select("id", "updated_at", "salt")
