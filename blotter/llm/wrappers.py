@@ -92,7 +92,6 @@ class Element:
     key: str = ""
     outside: bool = False
     children: list[Element | str] = field(default_factory=list)
-    dropped: bool = False
 
 
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
@@ -160,7 +159,7 @@ def element_text(nodes: list[Element | str]) -> str:
         for node in children:
             if isinstance(node, str):
                 pieces.append(node)
-            elif not node.outside and not node.dropped:
+            elif not node.outside:
                 inline = node.tag in INLINE
                 pieces.append("" if inline else " ")
                 collect(node.children)
@@ -175,7 +174,8 @@ class Slot:
     """A place in a template: how many pages fill it, and the text that most of them share.
 
     ``votes`` counts pages with the text ``common`` less pages with another one, so that
-    votes of parts of the pages can be added.  Only page trees have ``nodes``.
+    votes of parts of the pages can be added.  Only page trees have ``nodes``, the places
+    of the slot's content among the children of ``parent``.
     """
 
     key: str
@@ -183,7 +183,8 @@ class Slot:
     common: str = ""
     votes: int = 0
     slots: list[Slot] = field(default_factory=list)
-    nodes: list[Element | str] = field(default_factory=list)
+    parent: Element | None = None
+    nodes: list[int] = field(default_factory=list)
 
     def constant(self) -> bool:
         """True when almost all of enough pages share one text here."""
@@ -197,11 +198,11 @@ class Slot:
         return Slot(*value[:4], [Slot.unpacked(s) for s in value[4]])
 
 
-def _leaf(key: str, nodes: list[Element | str]) -> Slot | None:
-    text = element_text(nodes)
+def _leaf(key: str, parent: Element, nodes: list[int]) -> Slot | None:
+    text = element_text([parent.children[i] for i in nodes])
     if not text:
         return None
-    return Slot(key, 1, blake2b(text.encode(), digest_size=8).hexdigest(), 1, [], nodes)
+    return Slot(key, 1, blake2b(text.encode(), digest_size=8).hexdigest(), 1, [], parent, nodes)
 
 
 def page_slots(element: Element) -> Slot:
@@ -210,8 +211,8 @@ def page_slots(element: Element) -> Slot:
     Neighbours of one kind are one slot, so a template doesn't grow with the number of
     paragraphs; so are all that follow after ``MOST_SLOTS`` slots.
     """
-    groups: list[tuple[str, list[Element | str]]] = []
-    for node in element.children:
+    groups: list[tuple[str, list[int]]] = []
+    for place, node in enumerate(element.children):
         if isinstance(node, str):
             key = "#text"
         elif node.outside:
@@ -221,15 +222,15 @@ def page_slots(element: Element) -> Slot:
         else:
             key = node.key
         if groups and (groups[-1][0] == key or len(groups) >= MOST_SLOTS):
-            groups[-1][1].append(node)
+            groups[-1][1].append(place)
         else:
-            groups.append((key, [node]))
+            groups.append((key, [place]))
     slots = []
     for key, nodes in groups:
-        single = nodes[0] if len(nodes) == 1 and isinstance(nodes[0], Element) else None
-        if single and single.tag not in TEXT_BLOCKS and single.tag not in INLINE:
+        single = element.children[nodes[0]]
+        if len(nodes) == 1 and isinstance(single, Element) and single.tag not in TEXT_BLOCKS and single.tag not in INLINE:
             slots.append(page_slots(single))
-        elif leaf := _leaf(key, nodes):
+        elif leaf := _leaf(key, element, nodes):
             slots.append(leaf)
     return Slot(element.key, slots=slots)
 
@@ -277,13 +278,17 @@ def merge_slots(left: Slot, right: Slot) -> Slot:
 
 
 def drop_template(page: Slot, template: Slot) -> None:
-    """Mark the page's slots that hold the template's own text."""
-    for i, j in match_slots(page, template)[1]:
-        own, shared = page.slots[i], template.slots[j]
-        if own.nodes and shared.constant() and own.common == shared.common:
-            for node in own.nodes:
-                if isinstance(node, Element):
-                    node.dropped = True
+    """Empty the page's slots that hold the template's own text.
+
+    An article that is constant as a whole stays: its page has copies on the host.
+    """
+    pairs = [(page.slots[i], template.slots[j]) for i, j in match_slots(page, template)[1]]
+    constant = [own for own, shared in pairs if own.nodes and shared.constant() and own.common == shared.common]
+    if page.key.split(".")[0] not in ("article", "main") or len(constant) < len(page.slots):
+        for slot in constant:
+            for place in slot.nodes:
+                slot.parent.children[place] = ""
+    for own, shared in pairs:
         drop_template(own, shared)
 
 
@@ -364,4 +369,5 @@ def with_main_text(
     joined = pages.join(
         templates.select(F.col("host").alias(host), F.col("template").alias(template)), host, "left"
     )
-    return joined.withColumn(into, extract(F.col(markup), F.col(template))).drop(host, template)
+    columns = [column for column in df.columns if column != into]
+    return joined.withColumn(into, extract(F.col(markup), F.col(template))).select(*columns, into)
