@@ -27,7 +27,8 @@ POSITION_BITS = 40
 NO_PAIR = 1 << 80
 ABSENT = 1 << 40
 WIDEST = 64
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+DECODED_ROWS = 500
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -238,8 +239,10 @@ def with_token_ids(
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(*shared.value, pattern)
+        # Small groups go back one by one, so a task never holds the ids of a whole batch.
         for texts in batches:
-            yield pd.Series([ids for group in text_groups(texts) for ids in encoder.encode(group)], dtype=object)
+            for group in text_groups(texts):
+                yield pd.Series(encoder.encode(group), dtype=object)
 
     return df.withColumn(into, encode(F.col(text)))
 
@@ -256,10 +259,12 @@ def with_decoded_bytes(
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = shared.value.__getitem__
-        for rows in batches:
-            yield pd.Series(
-                [b"" if row is None else b"".join(map(token, row.tolist())) for row in rows],
-                dtype=object,
-            )
+        for batch in batches:
+            for start in range(0, len(batch), DECODED_ROWS):
+                rows = batch.iloc[start : start + DECODED_ROWS]
+                yield pd.Series(
+                    [b"" if row is None else b"".join(map(token, row.tolist())) for row in rows],
+                    dtype=object,
+                )
 
     return df.withColumn(into, decode(F.col(ids)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 19
 
 
 def text_groups(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
