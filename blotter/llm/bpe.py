@@ -27,7 +27,7 @@ POSITION_BITS = 40
 NO_PAIR = 1 << 80
 ABSENT = 1 << 40
 WIDEST = 64
-REMEMBERED = 150_000
+REMEMBERED = 200_000
 DECODED_ROWS = 500
 
 
@@ -185,6 +185,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], table: PairTable, pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.table = table
+        self.pattern = pattern
         self.matches = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -219,6 +220,19 @@ class Encoder:
         return [np.frombuffer(b"".join(map(ids, found)), np.int32) for found in split]
 
 
+class _Kept:
+    """The encoder that a worker process keeps from one task to the next."""
+
+    encoder: Encoder | None = None
+
+    @classmethod
+    def get(cls, ranks: dict[bytes, int], table: PairTable, pattern: str) -> Encoder:
+        kept = cls.encoder
+        if kept is None or kept.ranks is not ranks or kept.pattern != pattern:
+            cls.encoder = Encoder(ranks, table, pattern)
+        return cls.encoder
+
+
 def with_token_ids(
     df: DataFrame,
     ranks: dict[bytes, int],
@@ -238,7 +252,7 @@ def with_token_ids(
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(*shared.value, pattern)
+        encoder = _Kept.get(*shared.value, pattern)
         # Small groups go back one by one, so a task never holds the ids of a whole batch.
         for texts in batches:
             for group in text_groups(texts):
