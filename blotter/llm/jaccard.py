@@ -37,7 +37,8 @@ from blotter.llm.storage import written
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 COUNT_BITS = 18
 ID_BITS = 20
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+PARTS_HELD = 1000
 # Cost of comparing a set with those under one n-gram, against listing one key.
 SCAN_COST = 3.0
 
@@ -172,8 +173,14 @@ def index_keys(
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(similarity.words)
         seen: set[int] = set()
+        parts: list[tuple[np.ndarray, ...]] = []
+
+        def frame() -> pd.DataFrame:
+            made = pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
+            parts.clear()
+            return made
+
         for batch in batches:
-            parts = []
             for text in batch["text"]:
                 found = shingler.shingles(text)
                 digest = set_digest(found)
@@ -183,8 +190,10 @@ def index_keys(
                 for keys, places in entries(found):
                     same = np.full(len(keys), len(found)), np.full(len(keys), digest)
                     parts.append((keys.view(np.int64), places, *same))
-            if parts:
-                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
+                if len(parts) >= PARTS_HELD:
+                    yield frame()
+        if parts:
+            yield frame()
 
     return texts.mapInPandas(index, "key long, place int, size int, digest long")
 
