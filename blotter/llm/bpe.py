@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -219,6 +220,14 @@ class Encoder:
         return [np.frombuffer(b"".join(map(ids, found)), np.int32) for found in split]
 
 
+def shared_tables(df: DataFrame, ranks: dict[bytes, int]) -> Broadcast:
+    """Ranks and pair table for the tasks; without all 256 single bytes, an error."""
+    missing = [b for b in range(256) if bytes([b]) not in ranks]
+    if missing:
+        raise ValueError(f"the rank table lacks single bytes: {missing[:5]}")
+    return df.sparkSession.sparkContext.broadcast((ranks, PairTable(ranks)))
+
+
 def with_token_ids(
     df: DataFrame,
     ranks: dict[bytes, int],
@@ -231,10 +240,7 @@ def with_token_ids(
     A null or empty text gives an empty array.  ``ranks`` must hold all 256 single
     bytes, so every text can be encoded; special tokens are ordinary text.
     """
-    missing = [b for b in range(256) if bytes([b]) not in ranks]
-    if missing:
-        raise ValueError(f"the rank table lacks single bytes: {missing[:5]}")
-    shared = df.sparkSession.sparkContext.broadcast((ranks, PairTable(ranks)))
+    shared = shared_tables(df, ranks)
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -247,6 +253,37 @@ def with_token_ids(
     return df.withColumn(into, encode(F.col(text)))
 
 
+def with_round_trip(
+    df: DataFrame,
+    ranks: dict[bytes, int],
+    text: str = "text",
+    into: str = "tokens",
+    pattern: str = SPLIT_PATTERN,
+) -> DataFrame:
+    """Append struct ``into``: the token ``ids`` of each whole text, and what they decode to.
+
+    Gives the results of :func:`with_token_ids` and :func:`with_decoded_bytes` in one
+    pass, so a task keeps one Python worker instead of two and ids travel once.
+    """
+    shared = shared_tables(df, ranks)
+
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(*shared.value, pattern)
+        tokens = {rank: token for token, rank in encoder.ranks.items()}
+        for texts in batches:
+            for group in text_groups(texts):
+                ids = encoder.encode(group)
+                yield pd.DataFrame({"ids": ids, "decoded": [decoded(row, tokens) for row in ids]})
+
+    return df.withColumn(into, code(F.col(text)))
+
+
+def decoded(ids: np.ndarray, tokens: dict[int, bytes]) -> bytes:
+    """Bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 def with_decoded_bytes(
     df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into: str = "decoded"
 ) -> DataFrame:
@@ -258,12 +295,12 @@ def with_decoded_bytes(
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = shared.value.__getitem__
+        tokens = shared.value
         for batch in batches:
             for start in range(0, len(batch), DECODED_ROWS):
                 rows = batch.iloc[start : start + DECODED_ROWS]
                 yield pd.Series(
-                    [b"" if row is None else b"".join(map(token, row.tolist())) for row in rows],
+                    [b"" if row is None else decoded(row, tokens) for row in rows],
                     dtype=object,
                 )
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import read_ranks, with_decoded_bytes, with_token_ids
+from blotter.llm.bpe import read_ranks, with_round_trip
 from blotter.llm.compression import with_quality
 from blotter.llm.jaccard import Similarity, near_duplicates
 from blotter.llm.language import SegmentationModel, count_pieces, with_language
@@ -119,13 +119,13 @@ def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None
     """Token count of every document, with digests of its ids and of the decoded bytes."""
     ranks = read_ranks(rank_file or tokenizer_file(RANK_FILE))
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    coded = with_decoded_bytes(with_token_ids(documents, ranks), ranks)
-    ids = F.col("token_ids")
+    coded = with_round_trip(documents, ranks)
+    ids = F.col("tokens.ids")
     return coded.select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

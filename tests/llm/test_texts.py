@@ -33,6 +33,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd):
         df = language.with_language(df, model)
         df = toxicity.with_toxicity(df, toxic)
         df = bpe.with_decoded_bytes(bpe.with_token_ids(df, RANKS), RANKS)
+        df = bpe.with_round_trip(df, RANKS)
         df = urls.with_url_verdict(df, [("block", "x.org/")], url="text")
         rows = df.orderBy("doc_id").collect()
     assert rows == []
@@ -66,10 +67,11 @@ def test_bands_reject_repetitive_and_encoded_text(spark):
 
 def test_token_ids_equal_those_of_a_tokenizer_library(spark, odd):
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-    rows = bpe.with_decoded_bytes(bpe.with_token_ids(odd, RANKS), RANKS).collect()
+    rows = bpe.with_round_trip(bpe.with_decoded_bytes(bpe.with_token_ids(odd, RANKS), RANKS), RANKS).collect()
     for row in rows:
         text = row["text"] or ""
         assert row["token_ids"] == library.encode_ordinary(text) and bytes(row["decoded"]) == text.encode()
+        assert (row["tokens"]["ids"], row["tokens"]["decoded"]) == (row["token_ids"], row["decoded"])
 
 
 def test_merging_many_pieces_equals_merging_one():
