@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import read_ranks, with_decoded_bytes, with_token_ids
+from blotter.llm.bpe import read_ranks, with_round_trip
 from blotter.llm.compression import with_quality
 from blotter.llm.jaccard import near_duplicates
 from blotter.llm.mixing import mixed, with_repetitions, word_count
@@ -53,10 +53,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ranks = read_ranks(tokenizer_file(RANK_FILE))
-    coded = with_decoded_bytes(with_token_ids(docs, ranks), ranks)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", "token_ids", exact.alias("decodes"))
+    tokens = unused_name(docs, "tokens")
+    coded = with_round_trip(docs, read_ranks(tokenizer_file(RANK_FILE)), into=tokens)
+    exact = F.col(f"{tokens}.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    ids = F.col(f"{tokens}.ids").alias("token_ids")
+    return coded.select("doc_id", "lang", "source", ids, exact.alias("decodes"))
 
 
 STAGES: list[tuple[str, Stage]] = [
