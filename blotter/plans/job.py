@@ -7,7 +7,7 @@ Steps, each a Spark job over columnar data:
 2. Read the typed rows back from that folder.  Later steps scan only the
    columns they use, and the written table cuts the lineage, so a lost
    executor never forces the text to be parsed again.
-3. Write the dataset profile, the join coverage, the missing-code audit and
+3. Write the dataset profile, the code frequencies, the join coverage, the missing-code audit and
    its candidate rows (both from one small orphan aggregate, cached), the
    centroid with its map link and the radial density, as concurrent jobs.
 
@@ -33,6 +33,7 @@ from blotter.streaming.source import read_drop
 
 REPORTS = (
     "dataset_profile",
+    "code_frequencies",
     "join_coverage",
     "missing_code_audit",
     "missing_code_candidates",
@@ -81,6 +82,7 @@ def analyse(files: DataFrame, raw_codes: DataFrame, out: str, *, strategy: str =
     groups = profiling.orphan_groups(incidents, codes, strategy=strategy).persist(StorageLevel.MEMORY_AND_DISK)
     reports = {
         "dataset_profile": profiling.dataset_profile(incidents, raw_codes),
+        "code_frequencies": profiling.value_counts(incidents, "iucr"),
         "join_coverage": profiling.join_coverage(incidents, codes, strategy=strategy),
         "missing_code_audit": profiling.missing_code_audit(groups),
         "missing_code_candidates": profiling.missing_code_candidates(groups),
@@ -110,11 +112,27 @@ def read_report(spark: SparkSession, paths: dict[str, str], name: str) -> DataFr
     df = spark.read.parquet(paths[name])
     if name == "radial_density":
         return df.orderBy("ring")
-    if name == "missing_code_audit":
+    if name in ("missing_code_audit", "code_frequencies"):
         return df.orderBy(F.col("n"), F.col("iucr").asc_nulls_first())
     return df
 
 
+def csv_analysis_report(spark: SparkSession, incident_dir: str, codes_csv: str, out: str) -> DataFrame:
+    """Run the job on the portal's CSV files and return its key figures as one row."""
+    paths = run_csv_job(spark, incident_dir, codes_csv, out)
+    profile = read_report(spark, paths, "dataset_profile")
+    missing = read_report(spark, paths, "missing_code_audit").agg(F.count(F.lit(1)))
+    return read_report(spark, paths, "incident_centroid").select(
+        *[profile.select(name).scalar().alias(name) for name in profile.columns],
+        read_report(spark, paths, "join_coverage").scalar().alias("n_joined"),
+        missing.scalar().alias("n_missing_codes"),
+        "latitude",
+        "longitude",
+        F.col("n").alias("n_located"),
+        "map_url",
+    )
+
+
 def incident_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the job on ``folder``'s drop and code table; return the written radial density.
 

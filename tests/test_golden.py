@@ -114,3 +114,18 @@ def test_rerun_replaces_outputs(spark, golden, scratch_dir):
 def test_missing_input_fails_with_message(spark, scratch_dir):
     with pytest.raises(FileNotFoundError, match="incident files"):
         job.run_job(spark, os.path.join(scratch_dir, "nope.parquet"), "x", os.path.join(scratch_dir, "o"))
+
+
+def test_csv_files_give_the_same_figures(spark, golden, scratch_dir):
+    folder = os.path.join(scratch_dir, "golden")
+    root = os.path.join(scratch_dir, "golden-csv")
+    os.makedirs(root)
+    for row in spark.read.parquet(os.path.join(folder, "incident_files.parquet")).collect():
+        with open(os.path.join(root, os.path.basename(row["file_path"])), "w", newline="") as f:
+            f.write(row["content"])
+    codes = os.path.join(scratch_dir, "golden-codes")
+    spark.read.parquet(os.path.join(folder, "offence_codes.parquet")).coalesce(1).write.option("escape", '"').csv(codes)
+    report = job.csv_analysis_report(spark, root, codes, os.path.join(scratch_dir, "golden-csv-out"))
+    [row] = report.collect()
+    assert tuple(row)[:5] == (10, 5, 3, 6, 2) and row["n_located"] == 6
+    assert row["map_url"] == "https://www.google.com/maps/search/41.850000,-87.650000"

@@ -65,11 +65,9 @@ def test_partition_summary_digest_is_order_free(spark, sf_mid):
     inc = incidents(spark, sf_mid)
     summary = sinks.partition_summary(inc.repartition(5)).collect()
     assert sum(r["n_rows"] for r in summary) == inc.count()
-    total = inc.agg(F.bit_xor(F.xxhash64(*inc.columns))).first()[0]
-    folded = 0
-    for r in summary:
-        folded ^= r["digest"]
-    assert folded == total
+    total = inc.agg(F.sum(F.xxhash64(*inc.columns).cast("decimal(38,0)"))).first()[0]
+    # Sums wrap at 64 bits; two copies of a row count twice.
+    assert (sum(r["digest"] for r in summary) - int(total)) % (1 << 64) == 0
     assert len(summary) == 5
 
 
