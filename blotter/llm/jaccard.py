@@ -38,7 +38,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 COUNT_BITS = 18
 ID_BITS = 20
 REMEMBERED = 200_000
-PARTS_HELD = 1000
+ENTRIES_HELD = 200_000
+MEMBERS_HELD = 2_000_000
 # Cost of comparing a set with those under one n-gram, against listing one key.
 SCAN_COST = 3.0
 
@@ -174,6 +175,7 @@ def index_keys(
         shingler = Shingler(similarity.words)
         seen: set[int] = set()
         parts: list[tuple[np.ndarray, ...]] = []
+        held = 0
 
         def frame() -> pd.DataFrame:
             made = pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
@@ -190,8 +192,10 @@ def index_keys(
                 for keys, places in entries(found):
                     same = np.full(len(keys), len(found)), np.full(len(keys), digest)
                     parts.append((keys.view(np.int64), places, *same))
-                if len(parts) >= PARTS_HELD:
+                    held += len(keys)
+                if held >= ENTRIES_HELD:
                     yield frame()
+                    held = 0
         if parts:
             yield frame()
 
@@ -219,15 +223,19 @@ def similar_texts(pairs: DataFrame, texts: DataFrame, similarity: Similarity) ->
         for left, right in batches:
             sets: dict[str, np.ndarray] = {}
             result = []
+            held = 0
             for pair in zip(left, right):
-                one, other = (
-                    sets[t] if t in sets else sets.setdefault(t, shingler.shingles(t)) for t in pair
-                )
+                for text in pair:
+                    if text not in sets:
+                        sets[text] = shingler.shingles(text)
+                        held += len(sets[text])
+                one, other = map(sets.__getitem__, pair)
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 union = len(one) + len(other) - both
                 result.append(100 * both >= similarity.percent * union)
-                if len(sets) > 500:
+                if held >= MEMBERS_HELD:
                     sets.clear()
+                    held = 0
             yield pd.Series(result)
 
     return (
