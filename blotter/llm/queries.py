@@ -17,7 +17,7 @@ from blotter.llm.jaccard import Similarity, near_duplicates
 from blotter.llm.language import SegmentationModel, count_pieces, with_language
 from blotter.llm.mixing import with_repetitions, word_count
 from blotter.llm.storage import written
-from blotter.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
+from blotter.llm.toxicity import ToxicityModel, labelled_texts, train_toxicity, with_toxicity
 from blotter.llm.urls import ALLOW, BLOCK, with_url_verdict
 from blotter.llm.vectors import nearest, scaled_integers
 from blotter.llm.wrappers import with_main_text
@@ -78,7 +78,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     learned = fold("doc_id", 5) != 0
-    labelled = labels.filter(learned).join(documents.filter(learned), "doc_id")
+    labelled = labelled_texts(documents.filter(learned), labels.filter(learned), "doc_id")
     return train_toxicity(written(labelled, "toxicity-labels"), key="doc_id")
 
 

@@ -2,7 +2,7 @@
 
 Each n-gram that a text contains counts once, scaled by its naive Bayes log-count
 ratio: how much likelier it is in toxic than in clean text.  The ratios come from all
-labelled rows; logistic regression over the most telling n-grams then sets the weight
+rows learned from; logistic regression over the most telling n-grams then sets the weight
 of each one.
 """
 
@@ -47,6 +47,21 @@ def word_grams(found: list[str], sizes: tuple[int, ...] = SIZES) -> tuple[np.nda
     return np.concatenate(hashes), np.concatenate(owners)
 
 
+def labelled_texts(
+    texts: DataFrame, labels: DataFrame, key: str, toxic: str = "toxic", rows: int = 50_000
+) -> DataFrame:
+    """``texts`` with their label, for about ``rows`` labelled keys at most.
+
+    With more labels than that, a hash of the key chooses among them.  So few labels fit
+    into every task: texts meet them where they are read, and none is shuffled.  A key
+    with several labels is toxic if one of them says so; null labels are left out.
+    """
+    known = labels.filter(F.col(toxic).isNotNull()).groupBy(key).agg(F.max(toxic).alias(toxic))
+    share = rows / max(known.count(), 1)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(29), F.col(key).cast("string")), 11) / 2.0**53
+    return texts.join(F.broadcast(known.filter(draw < share)), key)
+
+
 def count_grams(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> DataFrame:
     """(gram, toxic, clean): uses of every n-gram over the distinct words of each labelled text."""
 

@@ -132,6 +132,19 @@ def test_toxic_words_are_found_in_held_out_text(spark):
     assert toxicity.with_toxicity(df, nothing).filter("toxicity >= 0.5").count() == 0
 
 
+def test_labels_meet_their_texts_in_a_bounded_sample(spark):
+    texts = spark.createDataFrame([(i, f"text {i}") for i in range(3000)], "doc_id long, text string")
+    labels = spark.createDataFrame(
+        [(i, i % 2) for i in range(2000)] + [(0, 1), (0, None), (2, None), (None, 1)],
+        "doc_id long, toxic int",
+    )
+    found = {r["doc_id"]: r["toxic"] for r in toxicity.labelled_texts(texts, labels, "doc_id").collect()}
+    assert found == {i: i % 2 for i in range(2000)} | {0: 1}
+    few = toxicity.labelled_texts(texts, labels, "doc_id", rows=500)
+    assert 400 < few.count() < 600
+    assert few.exceptAll(toxicity.labelled_texts(texts, labels, "doc_id", rows=500)).count() == 0
+
+
 def test_longest_rule_wins(spark):
     rules = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "same.com/a"), ("block", "same.com/a")]
     cases = {
