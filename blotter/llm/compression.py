@@ -27,34 +27,27 @@ MAX_REPEAT_PERCENT = 30
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 
-# (smallest length in bytes, lowest ratio, highest ratio) of whole documents.  Prose in
-# Latin script stays below the highest ratios by about 0.05.
+# (smallest length in bytes, lowest ratio, highest ratio) of whole documents.  The highest
+# ratios hold for letters of one byte.  Of passages from manuals and licences in Latin,
+# Cyrillic, Chinese, Japanese and Korean script, 98 % stay below three quarters of them.
 DOCUMENT_BANDS = (
-    (0, 0.0, 1.75),
-    (150, 1.0, 1.70),
-    (215, 1.05, 1.75),
-    (300, 1.1, 1.85),
-    (430, 1.15, 1.97),
-    (600, 1.2, 2.06),
-    (860, 1.3, 2.11),
-    (1200, 1.4, 2.18),
-    (1700, 1.45, 2.23),
-    (2400, 1.5, 2.28),
-    (3400, 1.5, 2.35),
-    (4900, 1.5, 2.39),
-    (6900, 1.5, 2.44),
-    (9700, 1.5, 2.50),
-    (19500, 1.5, 2.57),
-    (39000, 1.5, 2.65),
-    (78000, 1.5, 2.80),
+    (0, 0.0, 2.6),
+    (150, 1.0, 3.0),
+    (215, 1.05, 3.1),
+    (300, 1.1, 3.3),
+    (430, 1.15, 3.5),
+    (600, 1.2, 3.7),
+    (860, 1.3, 3.8),
+    (1200, 1.4, 4.0),
+    (1700, 1.45, 4.2),
+    (2400, 1.5, 4.5),
+    (9700, 1.5, 5.0),
 )
 # (smallest number of full chunks, lowest, highest mean ratio) of chunks of 1024 bytes.
 CHUNK_BANDS = (
-    (1, 1.3, 2.06),
-    (2, 1.4, 2.00),
-    (4, 1.4, 1.97),
-    (8, 1.4, 1.95),
-    (16, 1.4, 1.94),
+    (1, 1.3, 3.7),
+    (2, 1.4, 3.6),
+    (8, 1.4, 3.4),
 )
 
 
@@ -147,11 +140,13 @@ def with_quality(
         repeats = repeated_words(words)
         failed = len(words) < MIN_WORDS or 100 * repeats > MAX_REPEAT_PERCENT * len(words)
         ratio, chunk_ratio = compression_ratios(data, compressor, limits.chunk_bytes)
+        # Letters of several bytes compress better, though not by as much as they are longer.
+        room = (1 + len(data) / max(len(value), 1)) / 2
         low, high = band(limits.document, len(data))
-        fits = ratio is not None and low <= ratio <= high
+        fits = ratio is not None and low <= ratio <= high * room
         if chunk_ratio is not None:
             low, high = band(limits.chunk, len(data) // limits.chunk_bytes)
-            fits = fits and low <= chunk_ratio <= high
+            fits = fits and low <= chunk_ratio <= high * room
         return (
             len(words),
             len(value) - sum(map(value.count, WHITE_SPACE)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -65,6 +66,16 @@ def test_bands_reject_repetitive_and_encoded_text(spark):
     assert [r[0] for r in compression.with_quality(df).select("quality.kept").collect()] == [True, False, False]
 
 
+def test_bands_keep_ordinary_prose_in_letters_of_one_and_two_bytes(spark):
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувшжыз")
+    prose = [t for t in topics.values() if len(t) > 1000]
+    # Made up for the test: the same manual spelled in Cyrillic letters.
+    for texts in (prose, [t.lower().translate(cyrillic) for t in prose]):
+        df = compression.with_quality(spark.createDataFrame([(t,) for t in texts], "text string"))
+        judged = df.filter("NOT quality.base_failed").select("quality.kept").collect()
+        assert len(judged) > 30 and sum(r["kept"] for r in judged) >= 0.95 * len(judged)
+
+
 def test_token_ids_equal_those_of_a_tokenizer_library(spark, odd):
     library = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
     rows = bpe.with_round_trip(bpe.with_decoded_bytes(bpe.with_token_ids(odd, RANKS), RANKS), RANKS).collect()
