@@ -16,10 +16,12 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +80,6 @@ TAG = re.compile(
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 
-DEEPEST = 40
 MOST_SLOTS = 40
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 3
@@ -116,7 +117,13 @@ def parse_page(page: str) -> Element:
     """Element tree of a page; broken markup is read as far as it goes."""
     root = Element("#page", "#page")
     stack = [root]
+    opened: Counter[str] = Counter()
     at = 0
+
+    def close(depth: int) -> None:
+        opened.subtract(element.tag for element in stack[depth:])
+        del stack[depth:]
+
     while match := TAG.search(page, at):
         if match.start() > at:
             stack[-1].children.append(page[at : match.start()])
@@ -126,27 +133,28 @@ def parse_page(page: str) -> Element:
             continue
         tag = tag.lower()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
-                if stack[depth].tag in SCOPES and tag in INLINE | {"p"}:
+                if stack[depth].tag in SCOPES and (tag in INLINE or tag == "p"):
                     break
             continue
         ends = {"p"} if tag in ENDS_PARAGRAPH else CLOSES.get(tag, ())
-        for depth in range(len(stack) - 1, 0, -1) if ends else ():
+        for depth in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ends) else ():
             if stack[depth].tag in ends:
-                del stack[depth:]
+                close(depth)
                 break
             if stack[depth].tag in SCOPES:
                 break
-        element = _element(tag, attributes, any(e.tag in ("article", "main") for e in stack))
+        element = _element(tag, attributes, opened["article"] + opened["main"] > 0)
         stack[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)
-        elif tag not in EMPTY and not attributes.endswith("/") and len(stack) < DEEPEST:
+        elif tag not in EMPTY and not attributes.endswith("/"):
             stack.append(element)
+            opened[tag] += 1
     stack[-1].children.append(page[at:])
     return root
 
@@ -154,18 +162,15 @@ def parse_page(page: str) -> Element:
 def element_text(nodes: list[Element | str]) -> str:
     """Text of nodes in page order: references decoded, white space and block ends one space."""
     pieces: list[str] = []
-
-    def collect(children: list[Element | str]) -> None:
-        for node in children:
-            if isinstance(node, str):
-                pieces.append(node)
-            elif not node.outside:
-                inline = node.tag in INLINE
-                pieces.append("" if inline else " ")
-                collect(node.children)
-                pieces.append("" if inline else " ")
-
-    collect(nodes)
+    rest = nodes[::-1]
+    while rest:
+        node = rest.pop()
+        if isinstance(node, str):
+            pieces.append(node)
+        elif not node.outside:
+            around = [] if node.tag in INLINE else [" "]
+            pieces += around
+            rest += around + node.children[::-1]
     return " ".join(html.unescape("".join(pieces)).split())
 
 
@@ -175,7 +180,8 @@ class Slot:
 
     ``votes`` counts pages with the text ``common`` less pages with another one, so that
     votes of parts of the pages can be added.  Only page trees have ``nodes``, the places
-    of the slot's content among the children of ``parent``.
+    of the slot's content among the children of ``parent``.  ``shape`` stands for the keys
+    of the slot and all below it, ``size`` for their number.
     """
 
     key: str
@@ -185,17 +191,35 @@ class Slot:
     slots: list[Slot] = field(default_factory=list)
     parent: Element | None = None
     nodes: list[int] = field(default_factory=list)
+    shape: int = 0
+    size: int = 1
+
+    def measure(self) -> None:
+        """Set shape and size from those of the slots inside."""
+        self.shape = hash((self.key, *[s.shape for s in self.slots]))
+        self.size = 1 + sum(s.size for s in self.slots)
 
     def constant(self) -> bool:
         """True when almost all of enough pages share one text here."""
         return self.pages >= TEMPLATE_PAGES and self.votes >= TEMPLATE_SHARE * self.pages
 
-    def packed(self) -> list:
-        return [self.key, self.pages, self.common, self.votes, [s.packed() for s in self.slots]]
+    def packed(self) -> list[list]:
+        """One row for each slot, from the outside in, with the number of slots in it."""
+        rows, rest = [], [self]
+        while rest:
+            slot = rest.pop()
+            rows.append([slot.key, slot.pages, slot.common, slot.votes, len(slot.slots)])
+            rest += slot.slots[::-1]
+        return rows
 
     @staticmethod
-    def unpacked(value: list) -> Slot:
-        return Slot(*value[:4], [Slot.unpacked(s) for s in value[4]])
+    def unpacked(rows: list[list]) -> Slot:
+        made: list[Slot] = []
+        for *values, inside in reversed(rows):
+            slot = Slot(*values, [made.pop() for _ in range(inside)])
+            slot.measure()
+            made.append(slot)
+        return made[0]
 
 
 def _leaf(key: str, parent: Element, nodes: list[int]) -> Slot | None:
@@ -205,76 +229,147 @@ def _leaf(key: str, parent: Element, nodes: list[int]) -> Slot | None:
     return Slot(key, 1, blake2b(text.encode(), digest_size=8).hexdigest(), 1, [], parent, nodes)
 
 
-def page_slots(element: Element) -> Slot:
+def page_slots(page: Element) -> Slot:
     """Slot tree of a page: containers, blocks with a class, and runs of plain text blocks.
 
     Neighbours of one kind are one slot, so a template doesn't grow with the number of
     paragraphs; so are all that follow after ``MOST_SLOTS`` slots.
     """
-    groups: list[tuple[str, list[int]]] = []
-    for place, node in enumerate(element.children):
-        if isinstance(node, str):
-            key = "#text"
-        elif node.outside:
-            continue
-        elif node.tag in INLINE or (node.tag in TEXT_BLOCKS and node.key == node.tag):
-            key = "#text"
-        else:
-            key = node.key
-        if groups and (groups[-1][0] == key or len(groups) >= MOST_SLOTS):
-            groups[-1][1].append(place)
-        else:
-            groups.append((key, [place]))
-    slots = []
-    for key, nodes in groups:
-        single = element.children[nodes[0]]
-        if len(nodes) == 1 and isinstance(single, Element) and single.tag not in TEXT_BLOCKS and single.tag not in INLINE:
-            slots.append(page_slots(single))
-        elif leaf := _leaf(key, element, nodes):
-            slots.append(leaf)
-    return Slot(element.key, slots=slots)
-
-
-def match_slots(left: Slot, right: Slot) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: most slot pairs that two trees share in order, and the pairs of children."""
-    if left.key != right.key:
-        return 0, []
-    n, m = len(left.slots), len(right.slots)
-    best = [[0] * (m + 1) for _ in range(n + 1)]
-    own = [[0] * m for _ in range(n)]
-    for i, a in enumerate(left.slots):
-        for j, b in enumerate(right.slots):
-            own[i][j] = match_slots(a, b)[0] if a.key == b.key else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + own[i][j])
+    whole = Slot(page.key)
+    found = [(page, whole)]
+    for element, slot in found:
+        groups: list[tuple[str, list[int]]] = []
+        for place, node in enumerate(element.children):
+            if isinstance(node, str):
+                key = "#text"
+            elif node.outside:
+                continue
+            elif node.tag in INLINE or (node.tag in TEXT_BLOCKS and node.key == node.tag):
+                key = "#text"
+            else:
+                key = node.key
+            if groups and (groups[-1][0] == key or len(groups) >= MOST_SLOTS):
+                groups[-1][1].append(place)
+            else:
+                groups.append((key, [place]))
+        for key, nodes in groups:
+            single = element.children[nodes[0]]
+            if len(nodes) == 1 and isinstance(single, Element) and single.tag not in TEXT_BLOCKS | INLINE:
+                slot.slots.append(Slot(single.key))
+                found.append((single, slot.slots[-1]))
+            elif leaf := _leaf(key, element, nodes):
+                leaf.measure()
+                slot.slots.append(leaf)
+    for _, slot in reversed(found):
+        slot.measure()
+    return whole
+
+
+Scores = dict[tuple[int, int], int]
+
+
+def equal_ends(left: list[Slot], right: list[Slot]) -> tuple[int, int]:
+    """How many slots at the start, and then at the end, have equal shapes.
+
+    No other pairing of them matches more.
+    """
+    least = min(len(left), len(right))
+    front = next((i for i in range(least) if left[i].shape != right[i].shape), least)
+    least -= front
+    return front, next((i for i in range(least) if left[-1 - i].shape != right[-1 - i].shape), least)
+
+
+def align(left: list[Slot], right: list[Slot], scores: Scores) -> tuple[int, list[tuple[int, int]]]:
+    """The most slots that two lists share in order, all inside counted, and the pairs."""
+    front, back = equal_ends(left, right)
+    ends = [(i, i) for i in range(front)], [(len(left) - i, len(right) - i) for i in range(back, 0, -1)]
+    total = sum(left[i].size for part in ends for i, _ in part)
+    places: dict[str, dict[int, list[int]]] = {}
+    for slot in left[front : len(left) - back]:
+        places[slot.key] = {}
+    columns = [j for j in range(front, len(right) - back) if right[j].key in places]
+    for place, j in enumerate(columns):
+        places[right[j].key].setdefault(right[j].shape, []).append(place)
+    rows = [i for i in range(front, len(left) - back) if places[left[i].key]]
+    best = np.zeros(len(columns) + 1, np.int64)
+    # One bit a cell: the best without this row, or without this column, is as good.
+    without_row, without_column = [], []
+    for i in rows:
+        own = np.zeros(len(columns), np.int64)
+        for shape, at in places[left[i].key].items():
+            own[at] = left[i].size if shape == left[i].shape else scores[left[i].shape, shape]
+        now = np.maximum.accumulate(np.append(0, np.maximum(best[1:], best[:-1] + own)))
+        without_row.append(np.packbits(now[1:] == best[1:]))
+        without_column.append(np.packbits(now[1:] == now[:-1]))
+        best = now
     pairs = []
-    i, j = n, m
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
+    i, j = len(rows) - 1, len(columns) - 1
+    while i >= 0 and j >= 0:
+        bit = 128 >> (j & 7)
+        if without_row[i][j >> 3] & bit:
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        elif without_column[i][j >> 3] & bit:
             j -= 1
         else:
+            pairs.append((rows[i], columns[j]))
             i, j = i - 1, j - 1
-            pairs.append((i, j))
-    return 1 + best[n][m], pairs[::-1]
+    return total + int(best[-1]), [*ends[0], *pairs[::-1], *ends[1]]
+
+
+def match_slots(left: Slot, right: Slot) -> Scores:
+    """Simple tree matching: the most slots that two trees share in order.
+
+    There is a score for each pair of shapes that ``align`` asks for below these two.
+    """
+    scores: Scores = {}
+    rest = [(left, right)]
+    while rest:
+        a, b = rest[-1]
+        if (a.shape, b.shape) in scores:
+            rest.pop()
+            continue
+        front, back = equal_ends(a.slots, b.slots)
+        inside: dict[str, dict[int, Slot]] = {}
+        for slot in b.slots[front : len(b.slots) - back]:
+            inside.setdefault(slot.key, {})[slot.shape] = slot
+        own = {slot.shape: slot for slot in a.slots[front : len(a.slots) - back]}
+        missing = [
+            (x, y)
+            for x in own.values()
+            for y in inside.get(x.key, {}).values()
+            if x.shape != y.shape and (x.shape, y.shape) not in scores
+        ]
+        if missing:
+            rest += missing
+        else:
+            scores[a.shape, b.shape] = 1 + align(a.slots, b.slots, scores)[0]
+            rest.pop()
+    return scores
 
 
 def merge_slots(left: Slot, right: Slot) -> Slot:
     """One tree for the pages of both; slots that only one has are kept in their place."""
-    merged = Slot(left.key, left.pages + right.pages)
-    if left.common == right.common:
-        merged.common, merged.votes = left.common, left.votes + right.votes
-    else:
-        strong, weak = (left, right) if left.votes >= right.votes else (right, left)
-        merged.common, merged.votes = strong.common, strong.votes - weak.votes
-    i = j = 0
-    for a, b in [*match_slots(left, right)[1], (len(left.slots), len(right.slots))]:
-        alone = left.slots[i:a] + right.slots[j:b]
-        merged.slots += alone[: max(0, MOST_SLOTS - len(merged.slots))]
-        if a < len(left.slots):
-            merged.slots.append(merge_slots(left.slots[a], right.slots[b]))
-        i, j = a + 1, b + 1
-    return merged
+    scores = match_slots(left, right)
+    whole = Slot(left.key)
+    found = [(left, right, whole)]
+    for one, other, merged in found:
+        merged.pages = one.pages + other.pages
+        if one.common == other.common:
+            merged.common, merged.votes = one.common, one.votes + other.votes
+        else:
+            strong, weak = (one, other) if one.votes >= other.votes else (other, one)
+            merged.common, merged.votes = strong.common, strong.votes - weak.votes
+        i = j = 0
+        for a, b in [*align(one.slots, other.slots, scores)[1], (len(one.slots), len(other.slots))]:
+            alone = one.slots[i:a] + other.slots[j:b]
+            merged.slots += alone[: max(0, MOST_SLOTS - len(merged.slots))]
+            if a < len(one.slots):
+                merged.slots.append(Slot(one.slots[a].key))
+                found.append((one.slots[a], other.slots[b], merged.slots[-1]))
+            i, j = a + 1, b + 1
+    for *_, merged in reversed(found):
+        merged.measure()
+    return whole
 
 
 def drop_template(page: Slot, template: Slot) -> None:
@@ -282,14 +377,16 @@ def drop_template(page: Slot, template: Slot) -> None:
 
     An article that is constant as a whole stays: its page has copies on the host.
     """
-    pairs = [(page.slots[i], template.slots[j]) for i, j in match_slots(page, template)[1]]
-    constant = [own for own, shared in pairs if own.nodes and shared.constant() and own.common == shared.common]
-    if page.key.split(".")[0] not in ("article", "main") or len(constant) < len(page.slots):
-        for slot in constant:
-            for place in slot.nodes:
-                slot.parent.children[place] = ""
-    for own, shared in pairs:
-        drop_template(own, shared)
+    scores = match_slots(page, template)
+    found = [(page, template)]
+    for own, shared in found:
+        pairs = [(own.slots[i], shared.slots[j]) for i, j in align(own.slots, shared.slots, scores)[1]]
+        constant = [a for a, b in pairs if a.nodes and b.constant() and a.common == b.common]
+        if own.key.split(".")[0] not in ("article", "main") or len(constant) < len(own.slots):
+            for slot in constant:
+                for place in slot.nodes:
+                    slot.parent.children[place] = ""
+        found += pairs
 
 
 def main_text(page: str | None, template: Slot | None) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from itertools import combinations
 
@@ -162,3 +163,14 @@ def test_deep_and_wide_pages_are_read():
     for page in (deep, wide):
         tree = wrappers.page_slots(wrappers.parse_page(page))
         assert wrappers.main_text(page, wrappers.merge_slots(tree, tree)).split()[0] in ("core", "0")
+
+
+def test_regions_and_template_are_found_at_any_depth():
+    inner = lambda i: f"<div class=menu>Home<p>Help</p></div><p class=note>Terms</p><article><p>Core {i}</article>"
+    for depth in (60, 3000):
+        pages = [f"{'<div>' * depth}{inner(i)}{'</div>' * depth}<footer>bye</footer><p>end {i}" for i in range(4)]
+        template = wrappers.page_slots(wrappers.parse_page(pages[0]))
+        for page in pages[1:]:
+            template = wrappers.merge_slots(template, wrappers.page_slots(wrappers.parse_page(page)))
+        template = wrappers.Slot.unpacked(json.loads(json.dumps(template.packed())))
+        assert [wrappers.main_text(page, template) for page in pages] == [f"Core {i} end {i}" for i in range(4)]
