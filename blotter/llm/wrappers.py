@@ -18,7 +18,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from hashlib import blake2b
 
 import numpy as np
@@ -80,7 +80,9 @@ TAG = re.compile(
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
 
-MOST_SLOTS = 40
+# Beyond so many slots in one place, a template forgets those that few pages fill.
+MOST_SLOTS = 1000
+FEW_PAGES = 0.05
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 3
 
@@ -179,7 +181,8 @@ class Slot:
     """A place in a template: how many pages fill it, and the text that most of them share.
 
     ``votes`` counts pages with the text ``common`` less pages with another one, so that
-    votes of parts of the pages can be added.  Only page trees have ``nodes``, the places
+    votes of parts of the pages can be added.  ``missed`` counts the pages of the slot around
+    it that came before its first one.  Only page trees have ``nodes``, the places
     of the slot's content among the children of ``parent``.  ``shape`` stands for the keys
     of the slot and all below it, ``size`` for their number.
     """
@@ -188,6 +191,7 @@ class Slot:
     pages: int = 1
     common: str = ""
     votes: int = 0
+    missed: int = 0
     slots: list[Slot] = field(default_factory=list)
     parent: Element | None = None
     nodes: list[int] = field(default_factory=list)
@@ -208,7 +212,7 @@ class Slot:
         rows, rest = [], [self]
         while rest:
             slot = rest.pop()
-            rows.append([slot.key, slot.pages, slot.common, slot.votes, len(slot.slots)])
+            rows.append([slot.key, slot.pages, slot.common, slot.votes, slot.missed, len(slot.slots)])
             rest += slot.slots[::-1]
         return rows
 
@@ -226,14 +230,14 @@ def _leaf(key: str, parent: Element, nodes: list[int]) -> Slot | None:
     text = element_text([parent.children[i] for i in nodes])
     if not text:
         return None
-    return Slot(key, 1, blake2b(text.encode(), digest_size=8).hexdigest(), 1, [], parent, nodes)
+    return Slot(key, 1, blake2b(text.encode(), digest_size=8).hexdigest(), 1, 0, [], parent, nodes)
 
 
 def page_slots(page: Element) -> Slot:
     """Slot tree of a page: containers, blocks with a class, and runs of plain text blocks.
 
     Neighbours of one kind are one slot, so a template doesn't grow with the number of
-    paragraphs; so are all that follow after ``MOST_SLOTS`` slots.
+    paragraphs.
     """
     whole = Slot(page.key)
     found = [(page, whole)]
@@ -248,7 +252,7 @@ def page_slots(page: Element) -> Slot:
                 key = "#text"
             else:
                 key = node.key
-            if groups and (groups[-1][0] == key or len(groups) >= MOST_SLOTS):
+            if groups and groups[-1][0] == key:
                 groups[-1][1].append(place)
             else:
                 groups.append((key, [place]))
@@ -347,6 +351,19 @@ def match_slots(left: Slot, right: Slot) -> Scores:
     return scores
 
 
+def well_filled(slots: list[Slot], pages: int) -> list[Slot]:
+    """The slots without those that the smallest share of pages fill, if there are too many.
+
+    The share counts from a slot's first page on, so late layouts have the same chance as
+    early ones.  Slots that more than ``FEW_PAGES`` of the pages fill always stay.
+    """
+    if len(slots) <= MOST_SLOTS:
+        return slots
+    shares = [slot.pages / (pages - slot.missed) for slot in slots]
+    least = min(FEW_PAGES, sorted(shares)[-MOST_SLOTS * 3 // 4])
+    return [slot for slot, share in zip(slots, shares) if share >= least]
+
+
 def merge_slots(left: Slot, right: Slot) -> Slot:
     """One tree for the pages of both; slots that only one has are kept in their place."""
     scores = match_slots(left, right)
@@ -361,13 +378,14 @@ def merge_slots(left: Slot, right: Slot) -> Slot:
             merged.common, merged.votes = strong.common, strong.votes - weak.votes
         i = j = 0
         for a, b in [*align(one.slots, other.slots, scores)[1], (len(one.slots), len(other.slots))]:
-            alone = one.slots[i:a] + other.slots[j:b]
-            merged.slots += alone[: max(0, MOST_SLOTS - len(merged.slots))]
+            merged.slots += one.slots[i:a]
+            merged.slots += [replace(slot, missed=slot.missed + one.pages) for slot in other.slots[j:b]]
             if a < len(one.slots):
-                merged.slots.append(Slot(one.slots[a].key))
+                merged.slots.append(Slot(one.slots[a].key, missed=one.slots[a].missed))
                 found.append((one.slots[a], other.slots[b], merged.slots[-1]))
             i, j = a + 1, b + 1
     for *_, merged in reversed(found):
+        merged.slots = well_filled(merged.slots, merged.pages)
         merged.measure()
     return whole
 

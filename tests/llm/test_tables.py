@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import random
 from itertools import combinations
@@ -174,3 +175,24 @@ def test_regions_and_template_are_found_at_any_depth():
             template = wrappers.merge_slots(template, wrappers.page_slots(wrappers.parse_page(page)))
         template = wrappers.Slot.unpacked(json.loads(json.dumps(template.packed())))
         assert [wrappers.main_text(page, template) for page in pages] == [f"Core {i} end {i}" for i in range(4)]
+
+
+def _template(pages):
+    slots = [wrappers.page_slots(wrappers.parse_page(page)) for page in pages]
+    return functools.reduce(wrappers.merge_slots, slots)
+
+
+def test_notice_after_many_blocks_is_template():
+    blocks = lambda i: "".join(f"<div class=a>x{i} {n}</div><div class=b>y{i} {n}</div>" for n in range(700))
+    pages = [f"<body>{blocks(i)}<div class=c>All rights reserved</div>" for i in range(4)]
+    text = wrappers.main_text(pages[3], _template(pages))
+    assert text.startswith("x3 0 y3 0 x3 1") and text.endswith("x3 699 y3 699")
+
+
+def test_late_layouts_are_learned_among_names_of_single_pages():
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    early = [f"<body><div class=only-{name(i)}>one {i}</div><div class=old>Old terms</div>" for i in range(1500)]
+    late = [f"<body><div class=own-{name(i)}>two {i}</div><div class=new>New terms</div>" for i in range(100)]
+    template = _template(early + late)
+    assert wrappers.main_text(early[7], template) == "one 7" and wrappers.main_text(late[7], template) == "two 7"
+    assert len(template.slots[0].slots) <= wrappers.MOST_SLOTS
