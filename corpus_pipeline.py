@@ -38,10 +38,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; a repeated row counts once."""
-    groups = near_duplicates(docs)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group; a repeated row counts once.
+
+    Texts are grouped by a hash of their own, so different texts under one id all stay, and
+    so does a text without an id unless its group has one with an id.  A text without a word
+    is a duplicate of none but those under its own id.
+    """
+    key = unused_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    groups = near_duplicates(keyed, key=key).select(F.col(key).alias("key"), "component_id").distinct()
+    has_words = F.coalesce("text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
+    texts = keyed.groupBy(F.col(key).alias("key"), F.when(~has_words, F.col("doc_id")).alias("alone")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"))).alias("first")
+    )
+    kept = (
+        texts.join(groups, "key")
+        .groupBy("component_id", "alone")
+        .agg(F.min(F.struct("first", "key")).alias("head"))
+        .select(F.col("head.first.id").alias("kept_id"), F.col("head.key").alias("kept_key"))
+    )
+    same = (F.col(f"d.{key}") == F.col("k.kept_key")) & F.col("d.doc_id").eqNullSafe(F.col("k.kept_id"))
+    found = keyed.alias("d").join(kept.alias("k"), same, "left_semi")
+    return found.dropDuplicates(["doc_id", key]).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blotter.llm import chat, jaccard, mixing, vectors, wrappers
 from blotter.llm.components import connected_components
 
@@ -196,3 +197,13 @@ def test_late_layouts_are_learned_among_names_of_single_pages():
     template = _template(early + late)
     assert wrappers.main_text(early[7], template) == "one 7" and wrappers.main_text(late[7], template) == "two 7"
     assert len(template.slots[0].slots) <= wrappers.MOST_SLOTS
+
+
+def test_duplicates_go_by_text_not_by_id(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    rows = [(1, text("a")), (1, text("b")), (None, text("c")), (None, text("a")), (2, text("a")), (3, text("d")),
+            (3, text("d")), (None, text("e")), (None, text("e")), (5, ""), (6, ""), (7, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, df, "").collect()
+    expected = [(1, text("a")), (1, text("b")), (None, text("c")), (3, text("d")), (None, text("e")), (5, ""), (6, ""), (7, None)]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, expected))
