@@ -1,15 +1,17 @@
 """Toxic text by a linear classifier over character n-grams.
 
-Each n-gram that a text contains counts once, scaled by its naive Bayes log-count
-ratio: how much likelier it is in toxic than in clean text.  The ratios come from all
-rows learned from; logistic regression over the most telling n-grams then sets the weight
-of each one.
+A text counts each n-gram once for every distinct word that holds it, scaled by the n-gram's
+naive Bayes log-count ratio: how much likelier it is in toxic than in clean text.  The
+ratios come from all rows learned from.  Logistic regression then sets one weight for all
+n-grams and how far each one departs from it, so an n-gram that is too rare for the
+regression still speaks with its ratio.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import fsum
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,7 @@ from blotter.llm.text import text_groups
 SIZES = (4, 5)
 REMEMBERED = 150_000
 COUNTED_WORDS = 100_000
+PRIOR_USES = 0.3
 
 
 def word_grams(found: list[str], sizes: tuple[int, ...] = SIZES) -> tuple[np.ndarray, np.ndarray]:
@@ -91,85 +94,116 @@ def count_grams(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -
     return parts.groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def telling_grams(counts: DataFrame, features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``features`` n-grams whose use differs most between the classes, and their ratios.
+def gram_ratios(counts: DataFrame, least_uses: int) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams with ``least_uses`` or more, in order, and their log-count ratios.
 
-    The difference is the likelihood-ratio statistic of each n-gram's two counts.
+    Few uses count for less: each n-gram starts with ``PRIOR_USES`` that say nothing.
     """
-    sums = counts.agg(F.sum("clean"), F.sum("toxic")).first()
-    clean, toxic = (float(s or 0) + 1 for s in sums)
-    share = toxic / (clean + toxic)
-    both = F.col("clean") + F.col("toxic")
-    part = lambda n, p: F.when(n > 0, n * F.log(n / (both * p))).otherwise(0.0)
-    statistic = part(F.col("toxic"), share) + part(F.col("clean"), 1 - share)
-    ratio = F.log((F.col("toxic") + 1) / toxic) - F.log((F.col("clean") + 1) / clean)
-    rows = (
-        counts.select("gram", ratio.alias("ratio"), statistic.alias("statistic"))
-        .orderBy(F.desc("statistic"), "gram")
-        .limit(features)
-        .collect()
-    )
-    ordered = sorted((r["gram"], r["ratio"]) for r in rows)
-    return (
-        np.array([gram for gram, _ in ordered], np.int64),
-        np.array([ratio for _, ratio in ordered], float),
-    )
+    table = counts.filter(F.col("clean") + F.col("toxic") >= least_uses).toArrow()
+    grams, clean, toxic = (table[name].to_numpy() for name in ("gram", "clean", "toxic"))
+    share = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2)
+    ratios = np.log(toxic / share + PRIOR_USES) - np.log(clean / (1 - share) + PRIOR_USES)
+    order = np.argsort(grams)
+    return grams[order], ratios[order]
+
 
+def gram_places(found: list[str], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``grams`` of the n-grams of all words, and the number of the word of each."""
+    hashes, owner = word_grams(found)
+    if not len(grams):
+        return owner[:0], owner[:0]
+    place = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
+    hit = grams[place] == hashes
+    return place[hit], owner[hit]
 
-class GramFinder:
-    """Finds the chosen n-grams in texts and remembers those of up to ``REMEMBERED`` words."""
 
-    def __init__(self, grams: np.ndarray):
+class WordScores:
+    """Adds up the weights of texts, and remembers those of up to ``REMEMBERED`` words."""
+
+    def __init__(self, grams: np.ndarray, weights: np.ndarray):
         self.grams = grams
-        self.seen: set[str] = set()
-        self.marked: dict[str, list[int]] = {}
+        self.weights = weights
+        self.known: dict[str, float] = {}
 
-    def find(self, texts: list[str]) -> list[list[int]]:
-        """Places in ``grams`` of the distinct n-grams of each text."""
+    def totals(self, texts: list[str]) -> list[float]:
+        """Sum over the distinct words of each text."""
         split = [set(words(text)) for text in texts]
         present = set().union(*split)
-        new = present - self.seen
-        if len(self.seen) + len(new) > REMEMBERED:
-            self.seen, self.marked, new = set(), {}, present
-        self.seen |= new
-        if len(self.grams):
-            found = [*new]
-            hashes, owner = word_grams(found)
-            place = np.minimum(np.searchsorted(self.grams, hashes), len(self.grams) - 1)
-            hit = self.grams[place] == hashes
-            for word, at in zip(owner[hit].tolist(), place[hit].tolist()):
-                self.marked.setdefault(found[word], []).append(at)
-        return [sorted({at for w in own if w in self.marked for at in self.marked[w]}) for own in split]
-
-
-def fit_weights(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a ridge logistic regression by Newton's method; the last one is the bias."""
-    x = np.hstack([rows, np.ones((len(rows), 1))])
-    penalty = np.append(np.full(rows.shape[1], ridge), 1e-3)
+        if len(self.known) + len(present - self.known.keys()) > REMEMBERED:
+            self.known = {}
+        found = [*(present - self.known.keys())]
+        place, owner = gram_places(found, self.grams)
+        self.known.update(zip(found, np.bincount(owner, self.weights[place], len(found)).tolist()))
+        return [fsum(map(self.known.__getitem__, own)) for own in split]
+
+
+def fit_weights(
+    texts: Iterable[list[str]], labels: np.ndarray, grams: np.ndarray, ratios: np.ndarray, ridge: float = 1.0
+) -> tuple[np.ndarray, float]:
+    """Weight of every n-gram, and the bias, by ridge logistic regression on texts' distinct words.
+
+    Newton's method, with conjugate gradients for each step.  Texts are products of two
+    sparse tables, words of texts and n-grams of words, so none lists its n-grams.
+    """
+    numbers: dict[str, int] = {}
+    rows = [np.array([numbers.setdefault(w, len(numbers)) for w in text], np.int64) for text in texts]
+    word = np.concatenate(rows)
+    lengths = np.array([*map(len, rows)])
+    filled = lengths > 0
+    starts = (np.cumsum(lengths) - lengths)[filled]
+    del rows
+    place, owner = gram_places([*numbers], grams)
+    used, place = np.unique(place, return_inverse=True)
+    scale = ratios[used]
+    # The last two are the weight that all n-grams share, and the bias.
+    penalty = np.append(np.full(len(used), ridge), [1e-3, 1e-3])
+
+    def scores(w: np.ndarray) -> np.ndarray:
+        of_words = np.bincount(owner, ((w[:-2] + w[-2]) * scale)[place], len(numbers))
+        sums = np.full(len(labels), w[-1])
+        if len(starts):
+            sums[filled] += np.add.reduceat(of_words[word], starts)
+        return sums
+
+    def back(errors: np.ndarray) -> np.ndarray:
+        of_words = np.bincount(word, np.repeat(errors, lengths), len(numbers))
+        of_grams = np.bincount(place, of_words[owner], len(used)) * scale
+        return np.append(of_grams, [of_grams.sum(), errors.sum()])
 
     def loss(w: np.ndarray) -> float:
-        return float(np.logaddexp(0, -(2 * labels - 1) * (x @ w)).sum() + (penalty * w * w).sum() / 2)
+        return float(np.logaddexp(0, -(2 * labels - 1) * scores(w)).sum() + (penalty * w * w).sum() / 2)
 
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(len(penalty))
     now = loss(weights)
     for _ in range(100):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -500, 500)))
-        slope = x.T @ (p - labels) + penalty * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(curve, slope)
+        p = 1 / (1 + np.exp(-np.clip(scores(weights), -500, 500)))
+        slope = back(p - labels) + penalty * weights
+        step, rest = np.zeros(len(penalty)), slope
+        way, left = rest, rest @ rest
+        least = left * 1e-3
+        for _ in range(100):
+            if left <= least:
+                break
+            curve = back(p * (1 - p) * scores(way)) + penalty * way
+            size = left / (way @ curve)
+            step, rest = step + size * way, rest - size * curve
+            left, before = rest @ rest, left
+            way = rest + left / before * way
         size = 1.0
         while (after := loss(weights - size * step)) > now and size > 1e-6:
             size /= 2
-        weights -= size * step
-        if now - after < 1e-8 * (1 + now):
-            return weights
+        weights = weights - size * step
+        if now - after < 1e-4 * (1 + now):
+            every = np.full(len(grams), weights[-2])
+            every[used] += weights[:-2]
+            return every * ratios, float(weights[-1])
         now = after
     raise RuntimeError("logistic regression did not converge in 100 steps")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Chosen n-grams by hash, the weight of each, and the bias."""
+    """N-grams by hash, the weight of each, and the bias."""
 
     grams: np.ndarray
     weights: np.ndarray
@@ -181,43 +215,38 @@ def train_toxicity(
     key: str,
     text: str = "text",
     toxic: str = "toxic",
-    features: int = 600,
-    fit_rows: int = 8000,
+    least_uses: int = 3,
+    fit_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn from rows whose ``toxic`` is 1 or 0; null texts and labels teach nothing.
 
-    The log-count ratios use every labelled row.  The weights are fitted on at most
-    ``fit_rows`` rows, the first by a hash of ``key``.  Without rows of both classes
-    the model knows no n-grams and always answers with the share of toxic rows.
+    Every n-gram with ``least_uses`` gets a weight.  The log-count ratios use every labelled
+    row.  The regression uses at most ``fit_rows`` rows, the first by a hash of key and text.
+    Without rows of both classes the model knows no n-grams and always answers with the
+    share of toxic rows.
     """
-    grams, ratios = telling_grams(count_grams(labelled, text, toxic), features)
-    sample = (
-        labelled.filter(F.col(text).isNotNull() & F.col(toxic).isNotNull())
-        .select(F.xxhash64(F.col(key).cast("string")).alias("at"), F.col(text).alias("text"),
-                (F.col(toxic) == 1).cast("int").alias("toxic"))
-    )
+    grams, ratios = gram_ratios(count_grams(labelled, text, toxic), least_uses)
 
-    def find_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        finder = GramFinder(grams)
-        for batch in batches:
-            found = [row for group in text_groups(batch["text"]) for row in finder.find(group)]
-            yield pd.DataFrame({"at": batch["at"], "toxic": batch["toxic"], "found": found})
-
-    chosen = (
-        sample.mapInPandas(find_task, "at long, toxic int, found array<int>")
-        .orderBy("at", "toxic", "found")
-        .limit(fit_rows)
-        .collect()
+    @F.pandas_udf("string")
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: " ".join(sorted(set(words(value)))))
+
+    at = F.xxhash64(F.col(key).cast("string"), text)
+    known = labelled.filter(F.col(text).isNotNull() & F.col(toxic).isNotNull()).select(
+        at.alias("at"), F.col(text).alias("text"), (F.col(toxic) == 1).cast("int").alias("toxic")
     )
-    labels = np.array([row["toxic"] for row in chosen], float)
+    # Only hashes are ranked on the driver, no texts.
+    first = known.select("at").orderBy("at").limit(fit_rows + 1).toArrow()["at"].to_numpy()
+    if len(first) > fit_rows:
+        known = known.filter(F.col("at") < int(first.max()))
+    chosen = known.orderBy("at", "toxic").select("toxic", distinct_words("text").alias("found")).toArrow()
+    labels = chosen["toxic"].to_numpy().astype(float)
     if len(set(labels)) < 2:
         share = min(max(labels.mean(), 1e-6), 1 - 1e-6) if len(labels) else 1e-6
         return ToxicityModel(grams[:0], ratios[:0], float(np.log(share / (1 - share))))
-    rows = np.zeros((len(chosen), len(grams)))
-    for i, row in enumerate(chosen):
-        rows[i, row["found"]] = ratios[row["found"]]
-    weights = fit_weights(rows, labels)
-    return ToxicityModel(grams, weights[:-1] * ratios, float(weights[-1]))
+    found = (value.as_py().split() for value in chosen["found"])
+    del chosen
+    return ToxicityModel(grams, *fit_weights(found, labels, grams, ratios))
 
 
 def with_toxicity(
@@ -229,10 +258,9 @@ def with_toxicity(
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
-        finder = GramFinder(model.grams)
+        known = WordScores(model.grams, model.weights)
         for texts in batches:
-            found = [row for group in text_groups(texts) for row in finder.find(group)]
-            total = np.array([model.weights[row].sum() for row in found]) + model.bias
+            total = np.array([t for group in text_groups(texts) for t in known.totals(group)]) + model.bias
             yield pd.Series(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
     return df.withColumn(into, score(F.col(text)))

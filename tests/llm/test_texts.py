@@ -143,6 +143,19 @@ def test_toxic_words_are_found_in_held_out_text(spark):
     assert toxicity.with_toxicity(df, nothing).filter("toxicity >= 0.5").count() == 0
 
 
+def test_many_different_toxic_words_are_all_learned(spark):
+    rng = random.Random(8)
+    neutral = ["".join(rng.choices("an ba co du el fi ga hu".split(), k=3)) for _ in range(300)]
+    # Made-up insults, too many for a short list of n-grams; each stands in five texts.
+    bad = ["".join(rng.choices("jkmpqrtvwxyz", k=7)) for _ in range(300)]
+    rows = [(i, " ".join([*rng.choices(neutral, k=20), bad[i % 300]]), 1) for i in range(1500)]
+    rows += [(i, " ".join(rng.choices(neutral, k=21)), 0) for i in range(1500, 6000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(df.filter("doc_id >= 300"), key="doc_id")
+    held_out = toxicity.with_toxicity(df.filter("doc_id < 300"), model)
+    assert held_out.filter("toxicity < 0.5").count() == 0
+
+
 def test_labels_meet_their_texts_in_a_bounded_sample(spark):
     texts = spark.createDataFrame([(i, f"text {i}") for i in range(3000)], "doc_id long, text string")
     labels = spark.createDataFrame(
