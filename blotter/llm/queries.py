@@ -7,19 +7,23 @@ vector of the whole table, with digests where the full result would be too wide.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.bpe import read_ranks, with_round_trip
+from blotter.llm.clusters import fit_centroids, with_nearest_centroid
 from blotter.llm.compression import with_quality
 from blotter.llm.jaccard import Similarity, near_duplicates
 from blotter.llm.language import SegmentationModel, count_pieces, with_language
 from blotter.llm.mixing import with_repetitions, word_count
+from blotter.llm.secrets import with_secrets
 from blotter.llm.storage import written
 from blotter.llm.toxicity import ToxicityModel, labelled_texts, train_toxicity, with_toxicity
 from blotter.llm.urls import ALLOW, BLOCK, with_url_verdict
 from blotter.llm.vectors import nearest, scaled_integers
+from blotter.llm.whitening import fit_whitening, identity_error, with_whitened
 from blotter.llm.wrappers import with_main_text
 from blotter.sources.tables import read_table
 
@@ -142,3 +146,71 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return with_main_text(pages, into="text").select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components, with the spread of its cluster and of all."""
+    embeddings = read_table(spark, folder, "embeddings").filter(F.size("embedding") == 64)
+    whole = F.transform(scaled_integers(F.col("embedding"), 64), lambda x: x.cast("long"))
+    vectors = written(embeddings.select("vec_id", whole.alias("vector")).filter("vector IS NOT NULL"), "vectors")
+    centroids = fit_centroids(vectors, k=16, rounds=3)
+    found = with_nearest_centroid(vectors, centroids).select("vec_id", "nearest.*")
+    found = written(found, "clusters")
+    spread = {r["cluster"]: r["spread"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("spread")).collect()}
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster([spread.get(n, 0) for n in range(len(digests))], "long").alias("cluster_inertia"),
+        F.lit(sum(spread.values())).cast("long").alias("inertia"),
+        of_cluster(digests, "string").alias("centroid_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's 32 leading whitened components, with its squared distance from the mean.
+
+    All vectors of the table must have the same length.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    whole = F.transform(scaled_integers(F.col("embedding"), 64), lambda x: x.cast("long") + 1_000_000)
+    vectors = embeddings.select("vec_id", whole.alias("vector")).filter("vector IS NOT NULL")
+    vectors = written(vectors, "vectors")
+    whitening = fit_whitening(vectors, components=32)
+    if whitening is None:
+        values, n, sums, error = vectors.withColumn("values", F.array().cast("array<double>")), 0, [], 0.0
+        explained: list[float] = []
+    else:
+        values, error = with_whitened(vectors, whitening, into="values"), identity_error(vectors, whitening)
+        n, sums = whitening.centre.n, whitening.centre.sums.tolist()
+        explained = (whitening.variances / (whitening.total_variance or 1)).tolist()
+    apart = F.zip_with("vector", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, s: n * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda held, x: held + x * x)
+    rows = values.select("vec_id", deviation.alias("deviation"), F.posexplode("values").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and places of the secrets in every document."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = F.col("secrets")
+    count = lambda kind: F.size(F.filter(found, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return with_secrets(documents).select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(joined(F.filter(found, lambda span: span.kind != "novel")), 256).alias("base_sha256"),
+        joined(found).alias("spans"),
+    )
