@@ -188,7 +188,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         explained = (whitening.variances / (whitening.total_variance or 1)).tolist()
     apart = F.zip_with("vector", F.array(*map(F.lit, sums)).cast("array<long>"), lambda x, s: n * x - s)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda held, x: held + x * x)
-    rows = values.select("vec_id", deviation.alias("deviation"), F.posexplode("values").alias("at", "whitened"))
+    # Worked out before the rows multiply.
+    rows = values.withColumn("deviation", deviation)
+    rows = rows.select("vec_id", "deviation", F.posexplode("values").alias("at", "whitened"))
     return rows.select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
