@@ -9,6 +9,7 @@ regression still speaks with its ratio.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import fsum
@@ -24,6 +25,8 @@ from blotter.llm.text import text_groups
 SIZES = (4, 5)
 REMEMBERED = 150_000
 COUNTED_WORDS = 100_000
+LOOKED_UP = 20_000
+SUMMED = 1 << 20
 PRIOR_USES = 0.3
 
 
@@ -108,13 +111,18 @@ def gram_ratios(counts: DataFrame, least_uses: int) -> tuple[np.ndarray, np.ndar
 
 
 def gram_places(found: list[str], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places in ``grams`` of the n-grams of all words, and the number of the word of each."""
-    hashes, owner = word_grams(found)
-    if not len(grams):
-        return owner[:0], owner[:0]
-    place = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
-    hit = grams[place] == hashes
-    return place[hit], owner[hit]
+    """Places in ``grams`` of the n-grams of all words, and the number of the word of each.
+
+    Looks up ``LOOKED_UP`` words at a time, as most n-grams are not among ``grams``.
+    """
+    places, owners = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    for start in range(0, len(found) if len(grams) else 0, LOOKED_UP):
+        hashes, owner = word_grams(found[start : start + LOOKED_UP])
+        place = np.minimum(np.searchsorted(grams, hashes), len(grams) - 1)
+        hit = grams[place] == hashes
+        places.append(place[hit].astype(np.int32))
+        owners.append((owner[hit] + start).astype(np.int32))
+    return np.concatenate(places), np.concatenate(owners)
 
 
 class WordScores:
@@ -137,6 +145,18 @@ class WordScores:
         return [fsum(map(self.known.__getitem__, own)) for own in split]
 
 
+def sums(into: np.ndarray, values: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Product of a sparse table and ``values``: entry i adds ``values[at[i]]`` to place ``into[i]``.
+
+    Works through ``SUMMED`` entries at a time, so that it holds no copy of the table.
+    """
+    result = np.zeros(size)
+    for start in range(0, len(into), SUMMED):
+        part = slice(start, start + SUMMED)
+        result += np.bincount(into[part], values[at[part]], size)
+    return result
+
+
 def fit_weights(
     texts: Iterable[list[str]], labels: np.ndarray, grams: np.ndarray, ratios: np.ndarray, ridge: float = 1.0
 ) -> tuple[np.ndarray, float]:
@@ -146,28 +166,29 @@ def fit_weights(
     sparse tables, words of texts and n-grams of words, so none lists its n-grams.
     """
     numbers: dict[str, int] = {}
-    rows = [np.array([numbers.setdefault(w, len(numbers)) for w in text], np.int64) for text in texts]
-    word = np.concatenate(rows)
-    lengths = np.array([*map(len, rows)])
-    filled = lengths > 0
-    starts = (np.cumsum(lengths) - lengths)[filled]
-    del rows
+    listed, lengths = array("i"), []
+    for text in texts:
+        listed.extend(numbers.setdefault(w, len(numbers)) for w in text)
+        lengths.append(len(text))
+    word = np.frombuffer(listed, np.int32)
+    row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    n_words = len(numbers)
     place, owner = gram_places([*numbers], grams)
-    used, place = np.unique(place, return_inverse=True)
+    del numbers
+    seen = np.zeros(len(grams), bool)
+    seen[place] = True
+    used, place = np.flatnonzero(seen), (np.cumsum(seen, dtype=np.int32) - 1)[place]
     scale = ratios[used]
     # The last two are the weight that all n-grams share, and the bias.
     penalty = np.append(np.full(len(used), ridge), [1e-3, 1e-3])
 
     def scores(w: np.ndarray) -> np.ndarray:
-        of_words = np.bincount(owner, ((w[:-2] + w[-2]) * scale)[place], len(numbers))
-        sums = np.full(len(labels), w[-1])
-        if len(starts):
-            sums[filled] += np.add.reduceat(of_words[word], starts)
-        return sums
+        of_words = sums(owner, (w[:-2] + w[-2]) * scale, place, n_words)
+        return w[-1] + sums(row, of_words, word, len(labels))
 
     def back(errors: np.ndarray) -> np.ndarray:
-        of_words = np.bincount(word, np.repeat(errors, lengths), len(numbers))
-        of_grams = np.bincount(place, of_words[owner], len(used)) * scale
+        of_words = sums(word, errors, row, n_words)
+        of_grams = sums(place, of_words, owner, len(used)) * scale
         return np.append(of_grams, [of_grams.sum(), errors.sum()])
 
     def loss(w: np.ndarray) -> float:
