@@ -267,13 +267,18 @@ def near_duplicates(
         sets.filter(F.col("size") > 0).groupBy("digest", "size").agg(F.min("id").alias("first")), "sets"
     )
 
+    # The smaller set of a pair needs room for as many shared members as an equally large one
+    # would take.  Form letters that never link have no such entry under what they share.
+    roomy = (100 + similarity.percent) * (F.col("size") - F.col("place")) >= 2 * similarity.percent * F.col("size")
+
     # Index entries that two different sets share.
     under_key = Window.partitionBy("key")
+    differs = F.min("digest").over(under_key) != F.max("digest").over(under_key)
     listed = (
         index_keys(texts, similarity, counts, small_limit(sizes, similarity))
-        .withColumn("differs", F.min("digest").over(under_key) != F.max("digest").over(under_key))
-        .filter("differs")
-        .drop("differs")
+        .withColumn("useful", differs & F.max(roomy).over(under_key))
+        .filter("useful")
+        .drop("useful")
         .join(classes, ["digest", "size"])
         .select("key", "place", "size", "first")
         .distinct()
@@ -310,12 +315,14 @@ def near_duplicates(
         .select("key", "place", "size", "first", "group"),
         "open-lists",
     )
+    in_order = F.struct("l.size", "l.first") < F.struct("r.size", "r.first")
     other_pairs = (
-        open_lists.alias("l")
+        open_lists.filter(roomy)
+        .alias("l")
         .join(
             open_lists.alias("r"),
             (F.col("l.key") == F.col("r.key"))
-            & (F.col("l.first") < F.col("r.first"))
+            & in_order
             & (F.col("l.group") != F.col("r.group"))
             & may_link("l", "r"),
         )
