@@ -40,12 +40,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group; a repeated row counts once.
 
-    Texts are grouped by a hash of their own, so different texts under one id all stay, and
+    Rows are grouped by a hash of text and id, so different texts under one id all stay, and
     so does a text without an id unless its group has one with an id.  A text without a word
     is a duplicate of none but those under its own id.
     """
     key = unused_name(docs, "text_key")
-    keyed = docs.withColumn(key, F.xxhash64("text"))
+    keyed = docs.withColumn(key, F.xxhash64("text", "doc_id"))
     groups = near_duplicates(keyed, key=key).select(F.col(key).alias("key"), "component_id").distinct()
     has_words = F.coalesce("text", F.lit("")).rlike(r"[^ \t\n\x0B\f\r]")
     texts = keyed.groupBy(F.col(key).alias("key"), F.when(~has_words, F.col("doc_id")).alias("alone")).agg(
