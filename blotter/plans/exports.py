@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import files as file_ops
-from blotter.operators import joins, sinks
+from blotter.operators import joins, layout, sinks
 from blotter.plans.common import codes, incidents
 from blotter.session import run_path
 from blotter.schemas import FEED_FIELDS
@@ -74,3 +74,11 @@ def orphan_alert_sink(spark: SparkSession, folder: str) -> DataFrame:
     sinks.foreach_partition(alerts, lambda: sinks.JsonOutbox(outbox))
     schema = alerts.schema
     return spark.read.schema(schema).json(outbox).select(*alerts.columns)
+
+
+def time_ordered_export(spark: SparkSession, folder: str, files: int = 30) -> DataFrame:
+    """Write the incidents to evenly filled files in time order, and list each file's time range."""
+    out = run_path(spark, "time_ordered_export")
+    layout.write_in_order(incidents(spark, folder), out, "occurred_at", files)
+    ranges = layout.file_ranges(spark, out, "occurred_at")
+    return ranges.withColumnsRenamed({"first": "first_occurred", "last": "last_occurred"})

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from blotter.functions.feed import blank_to_null as null_if_blank
 from blotter.functions.feed import failed, parse_double, parse_int, parse_us_date, prefix_flag
+from blotter.operators import current
 from blotter.operators import files as file_ops
-from blotter.plans.common import files, raw_codes
+from blotter.plans.common import SQL_CODE_KEY, codes, files, raw_codes
 from blotter.schemas import FEED_DOUBLE_FIELDS, FEED_FIELDS, FEED_INT_FIELDS
 from blotter.session import run_path
 from blotter.sources import codes as code_source
@@ -75,7 +76,7 @@ def parse_numerics(spark: SparkSession, folder: str) -> DataFrame:
     values.update({n: parse_double(_text(n)) for n in FEED_DOUBLE_FIELDS})
     bad = None
     for n, v in values.items():
-        f = failed(_text(n), v)
+        f = failed(_text(n), v, trimmed=True)
         bad = f if bad is None else bad | f
     return _records(spark, folder).select(
         "file_path", "line_number", *[v.alias(n) for n, v in values.items()], (~bad).alias("is_valid")
@@ -194,7 +195,7 @@ PARSE_NUMERICS_SQL = (
     + "SELECT file_path, line_number, "
     + ", ".join(f"{e} AS {n}" for n, e in _SQL_NUMERIC.items())
     + ", NOT ("
-    + " OR ".join(f"(fields[{_NUMERIC_POS[n]}] <> '' AND {e} IS NULL)" for n, e in _SQL_NUMERIC.items())
+    + " OR ".join(f"(trim(fields[{_NUMERIC_POS[n]}], ' ') <> '' AND {e} IS NULL)" for n, e in _SQL_NUMERIC.items())
     + ") AS is_valid FROM d WHERE n_fields = 22"
 )
 
@@ -210,7 +211,7 @@ def _sql_typed_columns() -> tuple[str, str]:
             e = _sql_flag(i)
         elif n in _SQL_NUMERIC:
             e = _SQL_NUMERIC[n]
-            bad.append(f"(fields[{i}] <> '' AND {e} IS NULL)")
+            bad.append(f"(trim(fields[{i}], ' ') <> '' AND {e} IS NULL)")
         else:
             e = f"nullif(fields[{i}], '')"
         cols.append(f"{e} AS {n}")
@@ -274,17 +275,17 @@ def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = feed.data_lines(feed.file_lines(files(spark, folder)))
     fields = F.col("fields")
 
-    def any_failed(names, parse):
+    def any_failed(names, parse, trimmed=True):
         out = None
         for n in names:
             text = feed.field_text(fields, n)
-            f = failed(text, parse(text))
+            f = failed(text, parse(text), trimmed)
             out = f if out is None else out | f
         return out
 
     reason = (
         F.when(F.col("n_fields") != feed.N_FEED_FIELDS, F.lit("field_count"))
-        .when(any_failed(["date", "updated_on"], parse_us_date), F.lit("bad_date"))
+        .when(any_failed(["date", "updated_on"], parse_us_date, trimmed=False), F.lit("bad_date"))
         .when(any_failed(FEED_INT_FIELDS, parse_int), F.lit("bad_integer"))
         .when(any_failed(FEED_DOUBLE_FIELDS, parse_double), F.lit("bad_decimal"))
     )
@@ -297,10 +298,10 @@ def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 def _quarantine_reason_sql() -> str:
     date_bad = " OR ".join(f"(fields[{i}] <> '' AND {_sql_date(i)} IS NULL)" for i in (3, 19))
     int_bad = " OR ".join(
-        f"(fields[{_NUMERIC_POS[n]}] <> '' AND {_SQL_NUMERIC[n]} IS NULL)" for n in FEED_INT_FIELDS
+        f"(trim(fields[{_NUMERIC_POS[n]}], ' ') <> '' AND {_SQL_NUMERIC[n]} IS NULL)" for n in FEED_INT_FIELDS
     )
     dbl_bad = " OR ".join(
-        f"(fields[{_NUMERIC_POS[n]}] <> '' AND {_SQL_NUMERIC[n]} IS NULL)" for n in FEED_DOUBLE_FIELDS
+        f"(trim(fields[{_NUMERIC_POS[n]}], ' ') <> '' AND {_SQL_NUMERIC[n]} IS NULL)" for n in FEED_DOUBLE_FIELDS
     )
     return (
         _SQL_LINES
@@ -312,3 +313,28 @@ SELECT file_path, reason, count(*) AS n_lines FROM r WHERE reason IS NOT NULL GR
 
 
 QUARANTINE_REASON_SUMMARY_SQL = _quarantine_reason_sql()
+
+
+def current_incident_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the drop into one table of current incidents; return what became of each file's lines."""
+    return current.load_current(files(spark, folder), codes(spark, folder), run_path(spark, "current_incident_load"))
+
+
+CURRENT_INCIDENT_LOAD_SQL = (
+    _SQL_LINES
+    + f""",
+t AS (SELECT file_path, modified_at, line_number, coalesce({_SQL_WELL_FORMED}, false) AS good, {_SQL_TYPED_COLS} FROM d),
+k AS (SELECT *, good AND id IS NOT NULL AND row_number() OVER (
+                   PARTITION BY good, id
+                   ORDER BY updated_on DESC NULLS LAST, modified_at DESC, file_path DESC, line_number DESC) = 1 AS latest
+      FROM t)
+SELECT f.file_path, count(k.good) AS n_data,
+       count(*) FILTER (WHERE NOT good) AS n_malformed,
+       count(*) FILTER (WHERE good AND id IS NULL) AS n_no_id,
+       count(*) FILTER (WHERE latest) AS n_current,
+       count(*) FILTER (WHERE good AND id IS NOT NULL AND NOT latest) AS n_superseded,
+       count(*) FILTER (WHERE latest AND (iucr IS NULL OR iucr NOT IN (SELECT {SQL_CODE_KEY} FROM offence_codes)))
+           AS n_unknown_code
+FROM incident_files f LEFT JOIN k ON f.file_path = k.file_path GROUP BY f.file_path
+"""
+)

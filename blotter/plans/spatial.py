@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import spatial
+from blotter.operators import hotspots, spatial
 from blotter.plans.common import SQL_CODES, SQL_LOCATED, codes, incidents
 
 _SQL_CENTER = f"SELECT avg(latitude) AS lat0, avg(longitude) AS lng0 FROM incidents WHERE {SQL_LOCATED}"
@@ -174,3 +174,42 @@ DISTANT_LOCATION_AUDIT_SQL = f"""
 WITH d AS ({INCIDENT_DISTANCES_SQL})
 SELECT latitude, longitude, count(*) AS n, first(km) AS km FROM d WHERE km > 50e0 GROUP BY latitude, longitude
 """
+
+
+def near_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per offence code, how many reports another of the code follows within 14 days and 400 m."""
+    return hotspots.near_repeats(incidents(spark, folder), km=0.4, days=14)
+
+
+# Pairs reports of a code directly: right, but only fit for small tables.
+NEAR_REPEAT_RATE_SQL = f"""
+WITH latest AS (SELECT * FROM incidents QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+r AS (SELECT id, iucr, occurred_at, latitude, longitude FROM latest WHERE iucr IS NOT NULL AND {SQL_LOCATED}),
+p AS (SELECT a.id, pow(sin(radians(b.latitude - a.latitude) / 2), 2) + cos(radians(a.latitude))
+             * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2) AS a
+      FROM r a JOIN r b ON a.iucr = b.iucr AND b.occurred_at > a.occurred_at
+                       AND b.occurred_at <= a.occurred_at + INTERVAL 336 HOURS),
+f AS (SELECT DISTINCT id FROM p WHERE {_SQL_KM} <= 0.4)
+SELECT iucr, count(*) AS n_reports, count(f.id) AS n_followed, count(f.id) / count(*) AS followed_share
+FROM r LEFT JOIN f ON r.id = f.id GROUP BY iucr
+"""
+
+
+def significant_hot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Getis-Ord Gi* score of every occupied 0.01-degree cell of indexed incidents."""
+    return hotspots.significant_cells(incidents(spark, folder), codes(spark, folder))
+
+
+SIGNIFICANT_HOT_CELLS_SQL = f"""
+WITH c AS (SELECT CAST(floor(100e0 * latitude) AS BIGINT) AS lat_cell,
+                  CAST(floor(100e0 * longitude) AS BIGINT) AS lng_cell, count(*) AS n
+           FROM incidents JOIN ({SQL_CODES}) codes ON iucr = code
+           WHERE is_index AND {SQL_LOCATED} GROUP BY ALL),
+g AS (SELECT count(*) AS k, sum(n) AS s, sum(n * n) AS q FROM c),
+w AS (SELECT a.lat_cell, a.lng_cell, a.n, count(*) AS w, sum(b.n) AS t
+      FROM c a JOIN c b ON abs(a.lat_cell - b.lat_cell) <= 1 AND abs(a.lng_cell - b.lng_cell) <= 1 GROUP BY ALL)
+SELECT lat_cell, lng_cell, n,
+       CASE WHEN k > 1 AND k * q - s * s > 0 AND k > w
+            THEN (k * t - s * w) / sqrt(CAST(k * q - s * s AS DOUBLE) * w * (k - w) / (k - 1)) END AS z
+FROM w, g
+"""
