@@ -30,3 +30,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system, so that every machine reads it alike."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it where they are missing."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.mkdirs(p):
+        raise OSError(f"cannot make folder {path}")
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a file or folder; ``new`` must not exist."""
+    fs, p = _fs_and_path(spark, old)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)
+    if fs.exists(target) or not fs.rename(p, target):
+        raise OSError(f"cannot rename {old} to {new}")

@@ -106,31 +106,41 @@ def shared_groups(df: DataFrame, group: str, member: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Current-state table kept as numbered snapshots.
+# Current-state table: a snapshot and the merges since, each a numbered folder.
 
-_SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
+_PART = re.compile(r"^(snapshot|delta)=(\d+)$")
+SNAPSHOT, DELTA = "snapshot", "delta"
 
 
-def _snapshots(spark: SparkSession, target: str) -> list[int]:
-    """Numbers of the complete snapshots (those with a ``_SUCCESS`` marker), ascending."""
-    out = []
-    for name in fs.list_names(spark, target):
-        m = _SNAPSHOT.match(name)
-        if m and fs.exists(spark, f"{target}/{name}/_SUCCESS"):
-            out.append(int(m.group(1)))
-    return sorted(out)
+def _parts(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    """(number, kind) of the newest complete snapshot and all complete deltas after it, in order.
+
+    A folder is complete once it has its ``_SUCCESS`` marker.
+    """
+    found = [m for m in map(_PART.match, fs.list_names(spark, target)) if m]
+    whole = sorted((int(m[2]), m[1]) for m in found if fs.exists(spark, f"{target}/{m[0]}/_SUCCESS"))
+    first = max((number for number, kind in whole if kind == SNAPSHOT), default=0)
+    return [part for part in whole if part[0] >= first]
 
 
-def _snapshot_path(target: str, number: int) -> str:
-    return f"{target}/snapshot={number:08d}"
+def _part_path(target: str, part: tuple[int, str]) -> str:
+    return f"{target}/{part[1]}={part[0]:08d}"
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete snapshot of a current-state table, or None when there is none."""
-    snaps = _snapshots(spark, target)
-    if not snaps:
+def read_current(
+    spark: SparkSession, target: str, key: str = "id", order: list[str] | None = None
+) -> DataFrame | None:
+    """The latest row per key of a current-state table, or None when nothing was merged yet.
+
+    ``key`` and ``order`` are those of :func:`merge_latest`.
+    """
+    parts = _parts(spark, target)
+    if not parts:
         return None
-    return spark.read.parquet(_snapshot_path(target, snaps[-1]))
+    rows = spark.read.parquet(_part_path(target, parts[0]))
+    for part in parts[1:]:
+        rows = rows.unionByName(spark.read.parquet(_part_path(target, part)))
+    return latest_per_key(rows, key, order) if len(parts) > 1 else rows
 
 
 def merge_latest(
@@ -139,21 +149,24 @@ def merge_latest(
     batch: DataFrame,
     key: str = "id",
     order: list[str] | None = None,
+    most_deltas: int = 8,
 ) -> DataFrame:
     """Merge ``batch`` into the current-state table at ``target``, keeping the latest row per key.
 
-    The table is a folder of numbered snapshots; a merge writes the next
-    snapshot from the newest complete one plus the batch.  A half-written
-    snapshot has no ``_SUCCESS`` marker and is ignored, so a failed merge
-    leaves the table as it was.  Older snapshots stay for time travel until a
-    retention job removes them.  The winner per key is the greatest ``order``
-    tuple over all columns, so merging batches in any order, or the same batch
-    twice, gives the same table.  Returns the new snapshot.
+    A merge writes the rows of its own batch, as a delta that readers resolve.  The first
+    one, and each one that finds ``most_deltas`` deltas, writes a new snapshot of the whole
+    table instead.  A half-written folder has no ``_SUCCESS`` marker and is ignored, so a
+    failed merge leaves the table as it was.  Older folders stay for time travel until a
+    retention job removes them.  The winner per key is the greatest ``order`` tuple over all
+    columns, so merging batches in any order, or the same batch twice, gives the same table.
+    Returns the table after the merge.
     """
-    snaps = _snapshots(spark, target)
-    current = spark.read.parquet(_snapshot_path(target, snaps[-1])) if snaps else None
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_per_key(rows, key, order)
-    path = _snapshot_path(target, (snaps[-1] + 1) if snaps else 0)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    parts = _parts(spark, target)
+    number = parts[-1][0] + 1 if parts else 0
+    if parts and len(parts) <= most_deltas:
+        rows, kind = batch, DELTA
+    else:
+        current = read_current(spark, target, key, order)
+        rows, kind = batch if current is None else current.unionByName(batch.select(*current.columns)), SNAPSHOT
+    latest_per_key(rows, key, order).write.mode("overwrite").parquet(_part_path(target, (number, kind)))
+    return read_current(spark, target, key, order)

@@ -1,15 +1,15 @@
 """Side-effecting sinks and per-partition user code.
 
 ``foreach_partition`` hands every partition's rows to a sink object made on
-the executor.  Tasks can be retried, so sinks must be idempotent: the file
-outbox below names each output file by its partition and puts it in place with
-a rename, so a retried task replaces its own file instead of adding a second
-copy, in whatever order its rows come.
+the executor.  Tasks can run more than once, also at the same time, so a sink
+writes under a name of its own and returns it.  Only the names of the attempts
+that counted come back, and ``deliver`` publishes those files in one step.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,64 +19,80 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter import fs
 
-def foreach_partition(df: DataFrame, make_sink: Callable[[], object]) -> None:
+
+def foreach_partition(df: DataFrame, make_sink: Callable[[], object]) -> list:
     """Send every row to a sink, one sink per partition, on the executors.
 
     ``make_sink()`` runs on the executor and returns an object with
     ``send(rows: Iterator[Row])`` and ``close()``; rows stream through, so a
-    partition never has to fit in Python memory.
+    partition never has to fit in Python memory.  The result lists what ``send``
+    returned, once for each partition however many attempts it took; None is left out.
     """
 
-    def run(rows: Iterable[Row]) -> None:
+    def run(rows: Iterable[Row]) -> Iterator:
         sink = make_sink()
         try:
-            sink.send(iter(rows))
+            receipt = sink.send(iter(rows))
         finally:
             sink.close()
+        if receipt is not None:
+            yield receipt
 
-    df.foreachPartition(run)
+    return df.rdd.mapPartitions(run).collect()
 
 
-class JsonOutbox:
-    """Sink that writes a partition's rows as one JSON-lines file in a shared folder.
+class JsonFiles:
+    """Sink that writes a partition's rows as one JSON-lines file under a new name.
 
-    Rows stream into a temporary file, which is then renamed after the partition.  A
-    retried or speculative copy of a task lands on the same name, so each run of a sink
-    needs a folder of its own.
+    ``folder`` is a full address with its scheme.  ``send`` returns the name, or None
+    without rows.  An attempt that fails or comes second leaves a file that nobody reads.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-
-    def send(self, rows: Iterator[Row]) -> None:
-        import uuid
+        self.folder = folder
 
+    def send(self, rows: Iterator[Row]) -> str | None:
         from pyarrow import fs as pafs
-        from pyspark import TaskContext
 
+        first = next(rows, None)
+        if first is None:
+            return None
         filesystem, base = pafs.FileSystem.from_uri(self.folder)
         filesystem.create_dir(base, recursive=True)
-        tmp = f"{base}/.{uuid.uuid4().hex}.tmp"
-        written = 0
-        with filesystem.open_output_stream(tmp) as out:
-            for r in rows:
-                line = (json.dumps(r.asDict(recursive=True), default=str, sort_keys=True) + "\n").encode("utf-8")
-                out.write(line)
-                written += 1
-        if written:
-            context = TaskContext.get()
-            final = f"{base}/part-{context.partitionId() if context else 0:05d}.json"
-            if filesystem.get_file_info(final).type != pafs.FileType.NotFound:
-                filesystem.delete_file(final)
-            filesystem.move(tmp, final)
-        else:
-            filesystem.delete_file(tmp)
+        name = f"{uuid.uuid4().hex}.json"
+        with filesystem.open_output_stream(f"{base}/{name}") as out:
+            for row in (r for part in ((first,), rows) for r in part):
+                line = json.dumps(row.asDict(recursive=True), default=str, sort_keys=True)
+                out.write(f"{line}\n".encode())
+        return name
 
     def close(self) -> None:
         return None
 
 
+def deliver(df: DataFrame, outbox: str, batch: str) -> str:
+    """Put all rows of ``df`` into folder ``batch`` of an outbox, once, and return its path.
+
+    The folder appears with all its files at once.  If it is there already, the batch was
+    delivered before and nothing is sent, so a job that failed can run again.  Whatever
+    ends early, a task, its copy or the driver, leaves only a folder whose name starts with
+    ``_``, which readers skip.
+    """
+    spark = df.sparkSession
+    final = f"{fs.qualified(spark, outbox)}/{batch}"
+    if fs.exists(spark, final):
+        return final
+    staging = f"{fs.qualified(spark, outbox)}/_{batch}-{uuid.uuid4().hex}"
+    names = foreach_partition(df, lambda: JsonFiles(f"{staging}/attempts"))
+    fs.make_folder(spark, f"{staging}/ready")
+    for number, name in enumerate(names):
+        fs.rename(spark, f"{staging}/attempts/{name}", f"{staging}/ready/part-{number:05d}.json")
+    fs.rename(spark, f"{staging}/ready", final)
+    return final
+
+
 # ---------------------------------------------------------------------------
 # Per-partition digest
 

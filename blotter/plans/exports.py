@@ -63,17 +63,16 @@ def per_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_alert_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Send every orphan incident to an alert outbox, once per row, and read the outbox back.
 
-    The outbox is a JSON-lines folder below the shared folder; each run sends
-    into a fresh sub-folder so the returned rows are this run's alerts.
+    The outbox is a folder of JSON-lines batches below the shared folder; each run has its
+    own, so the returned rows are this run's alerts.
     """
     outbox = run_path(spark, "orphan_alert_sink")
     orphans = joins.orphans(incidents(spark, folder), codes(spark, folder)).select(
         "id", "updated_at", "iucr", "primary_type", "description", "district", "occurred_at"
     )
     alerts = orphans.withColumn("alert_key", F.sha2(F.concat_ws("|", "id", F.col("updated_at").cast("string")), 256))
-    sinks.foreach_partition(alerts, lambda: sinks.JsonOutbox(outbox))
-    schema = alerts.schema
-    return spark.read.schema(schema).json(outbox).select(*alerts.columns)
+    sent = sinks.deliver(alerts, outbox, "alerts")
+    return spark.read.schema(alerts.schema).json(sent).select(*alerts.columns)
 
 
 def time_ordered_export(spark: SparkSession, folder: str, files: int = 30) -> DataFrame:

@@ -147,7 +147,7 @@ def start_upsert(
 
 def read_current_state(spark: SparkSession, target: str) -> DataFrame:
     """The current-state table's rows (the 22 typed fields)."""
-    current = revisions.read_current(spark, target)
+    current = revisions.read_current(spark, target, key="id", order=UPSERT_ORDER)
     if current is None:
         return spark.createDataFrame([], FEED_SCHEMA)
     return current.select(*FEED_FIELDS)
@@ -389,7 +389,7 @@ def start_daily_counts(
 def daily_counts(spark: SparkSession, root: str | DataFrame, out: str, checkpoint: str, **kw) -> DataFrame:
     """Run the daily-count stream over every delivered file and return day, n."""
     _run(start_daily_counts(spark, root, out, checkpoint, **kw))
-    current = revisions.read_current(spark, out)
+    current = revisions.read_current(spark, out, key="day", order=["batch_id"])
     if current is None:
         return spark.createDataFrame([], "day date, n bigint")
     return current.select("day", "n").orderBy("day")

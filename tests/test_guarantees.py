@@ -31,8 +31,30 @@ def test_outbox_keeps_equal_rows_and_replaces_a_retry(spark, tmp_path):
     rows = spark.createDataFrame(rows.rdd.repartition(2), rows.schema)
     box = str(tmp_path / "box")
     for _ in range(2):
-        sinks.foreach_partition(rows, lambda: sinks.JsonOutbox(box))
-    assert spark.read.schema("id int").json(box).count() == 2
+        sinks.deliver(rows, box, "sevens")
+    assert spark.read.schema("id int").json(f"{box}/*").count() == 2
+
+
+def test_attempts_that_fail_or_come_second_are_not_delivered(spark, tmp_path):
+    rows = spark.range(40, numPartitions=4)
+    box = str(tmp_path / "box")
+    folder = f"file://{box}/attempts"
+
+    def stopping():
+        yield rows_of_one
+        raise RuntimeError("lost")
+
+    rows_of_one = rows.first()
+    with pytest.raises(RuntimeError):
+        sinks.JsonFiles(folder).send(stopping())
+    # A driver that stopped before publishing left its files; the next run delivers everything once.
+    assert len(sinks.foreach_partition(rows, lambda: sinks.JsonFiles(f"file://{box}/_ids-old/attempts"))) == 4
+    sent = sinks.deliver(rows, box, "ids")
+    # A copy of a task that ends after the delivery changes nothing.
+    assert sinks.JsonFiles(folder).send(iter(rows.collect())) is not None
+    assert sorted(r["id"] for r in spark.read.json(sent).collect()) == list(range(40))
+    assert sinks.JsonFiles(folder).send(iter([])) is None
+    assert spark.read.schema("id long").json(sinks.deliver(rows.limit(0), box, "none")).count() == 0
 
 
 @pytest.mark.parametrize(

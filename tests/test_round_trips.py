@@ -77,9 +77,9 @@ def test_alert_sink_sends_each_orphan_once_and_retries_are_idempotent(spark, sf_
     assert alerts.count() == orphans.count()
     outbox = os.path.join(scratch_dir, "outbox")
     rows = orphans.select("id", "iucr").repartition(3)
-    sinks.foreach_partition(rows, lambda: sinks.JsonOutbox(outbox))
-    sinks.foreach_partition(rows, lambda: sinks.JsonOutbox(outbox))
-    assert spark.read.json(outbox).count() == orphans.count()
+    sinks.deliver(rows, outbox, "first")
+    sinks.deliver(rows, outbox, "first")
+    assert spark.read.json(f"{outbox}/*").count() == orphans.count()
 
 
 def test_merge_is_order_free_and_idempotent(spark, sf_mid, scratch_dir):
@@ -97,6 +97,28 @@ def test_merge_is_order_free_and_idempotent(spark, sf_mid, scratch_dir):
     assert _same_multiset(a, extract.upsert_incident_revisions(spark, sf_mid))
 
 
+def test_small_merges_write_only_their_own_rows(spark, tmp_path):
+    target = str(tmp_path / "state")
+    state = {}
+    revisions.merge_latest(spark, target, spark.createDataFrame([], "id long, updated_at int, v int"))
+    for n in range(12):
+        batch = [(i, n if i % 2 else -n, n) for i in range(n, 3 * n + 1)]
+        for i, at, v in batch:
+            state[i] = max(state.get(i, (-99, 0)), (at, v))
+        found = revisions.merge_latest(
+            spark, target, spark.createDataFrame(batch, "id long, updated_at int, v int"), most_deltas=4
+        )
+        assert {r["id"]: (r["updated_at"], r["v"]) for r in found.collect()} == state
+    kinds = [name.split("=")[0] for _, name in sorted((f.split("=")[1], f) for f in os.listdir(target))]
+    assert kinds == (["snapshot"] + ["delta"] * 4) * 2 + ["snapshot"] + ["delta"] * 2
+    assert spark.read.parquet(f"{target}/delta=00000012").count() == len(batch)
+    # A merge that stopped halfway is not part of the table; the next one replaces it.
+    os.remove(f"{target}/delta=00000012/_SUCCESS")
+    assert revisions.read_current(spark, target).where("v = 11").count() == 0
+    revisions.merge_latest(spark, target, spark.createDataFrame(batch, "id long, updated_at int, v int"), most_deltas=4)
+    assert {r["id"]: (r["updated_at"], r["v"]) for r in revisions.read_current(spark, target).collect()} == state
+
+
 def test_redelivered_files_on_made_up_drop(spark):
     # Made-up deliveries: b repeats a, d repeats a with CRLF line ends, c repeats a after b.
     rows = [
