@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators import archive
 from blotter.operators import files as file_ops
 from blotter.operators import joins, layout, sinks
 from blotter.plans.common import codes, incidents
@@ -81,3 +82,13 @@ def time_ordered_export(spark: SparkSession, folder: str, files: int = 30) -> Da
     layout.write_in_order(incidents(spark, folder), out, "occurred_at", files)
     ranges = layout.file_ranges(spark, out, "occurred_at")
     return ranges.withColumnsRenamed({"first": "first_occurred", "last": "last_occurred"})
+
+
+def keyed_incident_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the incidents as sequence files keyed by id, and read them back."""
+    out = run_path(spark, "keyed_incident_archive")
+    archive.write_archive(incidents(spark, folder), out, "id")
+    return archive.read_archive(spark, out)
+
+
+KEYED_INCIDENT_ARCHIVE_SQL = "SELECT * FROM incidents"
