@@ -69,6 +69,8 @@ OUTSIDE_WORDS = re.compile(
     r"comments?|commentlist|replies|disqus|respond|widget|toolbar|pagination|pager|skip)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Classes that tell what a post is about, not what the element is for.
+SUBJECT = re.compile(r"(?:^|(?<=\s))(?:category|tag|type|format)-\S*", re.IGNORECASE)
 OUTSIDE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar "
     "toolbar".split()
@@ -89,11 +91,15 @@ TEMPLATE_PAGES = 3
 
 @dataclass
 class Element:
-    """An element of a page; ``key`` is its tag with its class words."""
+    """An element of a page; ``key`` is its tag with its class words.
+
+    ``outside`` elements hold no article; ``named`` ones are so only by their class.
+    """
 
     tag: str
     key: str = ""
     outside: bool = False
+    named: bool = False
     children: list[Element | str] = field(default_factory=list)
 
 
@@ -105,11 +111,13 @@ def _element(tag: str, attributes: str, in_article: bool) -> Element:
         names = f"{found.get('class', '')} {found.get('id', '')}".strip()
         if tag not in ("html", "body", "article", "main"):
             element.outside |= (
-                bool(names and OUTSIDE_WORDS.search(names))
-                or found.get("role", "").lower() in OUTSIDE_ROLES
+                found.get("role", "").lower() in OUTSIDE_ROLES
                 or "hidden" in found
                 or found.get("aria-hidden", "").lower() == "true"
             )
+            # The header of an article holds its title, whatever its class.
+            if not element.outside and tag != "header" and OUTSIDE_WORDS.search(SUBJECT.sub("", names)):
+                element.outside = element.named = True
         if names:
             element.key = f"{tag}.{re.sub(r'[0-9]+', '0', names)}"
     return element
@@ -168,12 +176,12 @@ def element_text(nodes: list[Element | str]) -> str:
     while rest:
         node = rest.pop()
         if isinstance(node, str):
-            pieces.append(node)
+            pieces.append(html.unescape(node))
         elif not node.outside:
             around = [] if node.tag in INLINE else [" "]
             pieces += around
             rest += around + node.children[::-1]
-    return " ".join(html.unescape("".join(pieces)).split())
+    return " ".join("".join(pieces).split())
 
 
 @dataclass
@@ -407,10 +415,25 @@ def drop_template(page: Slot, template: Slot) -> None:
         found += pairs
 
 
+def admit_named(root: Element) -> None:
+    """Count regions that are outside by their class alone as part of the article."""
+    rest = [root]
+    while rest:
+        element = rest.pop()
+        element.outside &= not element.named
+        rest += [child for child in element.children if isinstance(child, Element)]
+
+
 def main_text(page: str | None, template: Slot | None) -> str:
-    """Article text of a page; null or no markup text gives an empty string."""
+    """Article text of a page; null or no markup text gives an empty string.
+
+    Where class names would leave no text at all, they don't count.
+    """
     root = parse_page(page or "")
     whole = element_text(root.children)
+    if not whole:
+        admit_named(root)
+        whole = element_text(root.children)
     if template is None or not whole:
         return whole
     drop_template(page_slots(root), template)

@@ -159,6 +159,15 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert {r["main_text"] for r in found.collect()} == {"same words"}
 
 
+def test_class_names_do_not_cost_an_article():
+    text = lambda page: wrappers.main_text(page, None)
+    for name in ("post category-social", "post tag-search", "related"):
+        assert text(f'<body><div class="{name}"><p>whole article text</p></div>') == "whole article text"
+    assert text('<div class="post tag-search"><p>a</div><div class="related">b</div>') == "a"
+    assert text('<article><header class="entry-header"><h1>Title</h1></header><p>x</article>') == "Title x"
+    assert text("<body><header class=top>menu</header><p>a &<b>lt;</b> &lt; b") == "a &lt; < b"
+
+
 def test_deep_and_wide_pages_are_read():
     deep = "<div>" * 3000 + "core" + "</div>" * 3000
     wide = "".join(f"<div class=c{chr(97 + i % 26)}>{i}</div>" for i in range(3000))
