@@ -46,7 +46,9 @@ def tokenizer_file(name: str) -> str:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base counts, compression ratios and verdict of every document."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return with_quality(documents).select("doc_id", "quality.*")
+    judged = with_quality(documents).select("doc_id", "quality.*")
+    ratios = ["ratio", "chunk_ratio"]
+    return judged.select(*judged.drop(*ratios).columns, *ratios)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,11 +107,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mix = with_repetitions(written(sizes, "document-sizes"), key="doc_id", size="size")
     return mix.select(
         "doc_id",
-        "source",
         "size",
         "mix.source_size",
         "mix.target",
         (F.col("size") * F.col("mix.times")).alias("taken"),
+        "source",
     )
 
 
