@@ -5,7 +5,11 @@ simple tree matching shows which slots hold the same text on almost every page (
 template) and which vary (the content).  The aligned tree of many pages is again such a
 tree, so tasks align their own pages first and the trees of a host are merged later.
 
-A page's text is what stands in its varying slots, without the regions that hold no
+Varying slots outside the article elements are judged by what they hold on all pages of
+the host.  One whose text is mostly links is a menu, and one that shows the same few texts
+on different pages holds adverts or notices, whatever its element or class is called.
+
+A page's text is what stands in its other slots, without the regions that hold no
 article by their element or class: menus, headers, footers, sidebars, adverts, notices,
 forms and comments.  Where no slot varies, as on a host with one page, only those
 regions go.
@@ -87,6 +91,13 @@ MOST_SLOTS = 1000
 FEW_PAGES = 0.05
 TEMPLATE_SHARE = 0.8
 TEMPLATE_PAGES = 3
+# A slot with this share of its text in links is a menu.
+MENU_SHARE = 0.6
+# How many of a slot's texts are watched for coming again, on how many pages at least.
+WATCHED_TEXTS = 32
+WATCHED_PAGES = 8
+REPEATED_SHARE = 0.33
+ARTICLE = ("article", "main")
 
 
 @dataclass
@@ -103,13 +114,18 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
+def digest(text: str) -> int:
+    """48-bit name of a text, the same in every task."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=6).digest())
+
+
 def _element(tag: str, attributes: str, in_article: bool) -> Element:
     element = Element(tag, tag)
     element.outside = tag in OUTSIDE or (tag == "header" and not in_article)
     if attributes and not attributes.isspace():
         found = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
         names = f"{found.get('class', '')} {found.get('id', '')}".strip()
-        if tag not in ("html", "body", "article", "main"):
+        if tag not in ("html", "body", *ARTICLE):
             element.outside |= (
                 found.get("role", "").lower() in OUTSIDE_ROLES
                 or "hidden" in found
@@ -184,61 +200,95 @@ def element_text(nodes: list[Element | str]) -> str:
     return " ".join("".join(pieces).split())
 
 
+def linked_letters(nodes: list[Element | str]) -> int:
+    """Letters of the text that stands in links."""
+    total = 0
+    rest = [node for node in nodes if isinstance(node, Element)]
+    while rest:
+        element = rest.pop()
+        if element.tag == "a":
+            total += len(element_text(element.children))
+        elif not element.outside:
+            rest += [child for child in element.children if isinstance(child, Element)]
+    return total
+
+
 @dataclass
 class Slot:
     """A place in a template: how many pages fill it, and the text that most of them share.
 
     ``votes`` counts pages with the text ``common`` less pages with another one, so that
     votes of parts of the pages can be added.  ``missed`` counts the pages of the slot around
-    it that came before its first one.  Only page trees have ``nodes``, the places
+    it that came before its first one.  ``letters`` and ``linked`` are the length of its text
+    on all pages and of the links in it.  ``texts`` maps the smallest digests of its texts to
+    the page that has the text, or to 0 if different pages have it.  Only page trees have ``nodes``, the places
     of the slot's content among the children of ``parent``.  ``shape`` stands for the keys
-    of the slot and all below it, ``size`` for their number.
+    of the slot and all below it, ``size`` for their number and ``held`` for their letters.
     """
 
     key: str
     pages: int = 1
-    common: str = ""
+    common: int = 0
     votes: int = 0
     missed: int = 0
+    letters: int = 0
+    linked: int = 0
+    texts: dict[int, int] = field(default_factory=dict)
     slots: list[Slot] = field(default_factory=list)
     parent: Element | None = None
     nodes: list[int] = field(default_factory=list)
     shape: int = 0
     size: int = 1
+    held: int = 0
 
     def measure(self) -> None:
-        """Set shape and size from those of the slots inside."""
+        """Set shape, size and held letters from those of the slots inside."""
         self.shape = hash((self.key, *[s.shape for s in self.slots]))
         self.size = 1 + sum(s.size for s in self.slots)
+        self.held = self.letters + sum(s.held for s in self.slots)
 
     def constant(self) -> bool:
         """True when almost all of enough pages share one text here."""
         return self.pages >= TEMPLATE_PAGES and self.votes >= TEMPLATE_SHARE * self.pages
 
+    def furniture(self, whole: Slot) -> bool:
+        """True for a menu, and where many texts come again on different pages.
+
+        A slot with half of all text in the ``whole`` template is never one.
+        """
+        if self.pages < TEMPLATE_PAGES or not self.letters or 2 * self.letters >= whole.held:
+            return False
+        again = sum(page == 0 for page in self.texts.values())
+        repeats = self.pages >= WATCHED_PAGES and again >= REPEATED_SHARE * len(self.texts)
+        return repeats or self.linked >= MENU_SHARE * self.letters
+
     def packed(self) -> list[list]:
         """One row for each slot, from the outside in, with the number of slots in it."""
         rows, rest = [], [self]
         while rest:
             slot = rest.pop()
-            rows.append([slot.key, slot.pages, slot.common, slot.votes, slot.missed, len(slot.slots)])
+            counts = [slot.pages, slot.common, slot.votes, slot.missed, slot.letters, slot.linked]
+            rows.append([slot.key, *counts, list(slot.texts.items()), len(slot.slots)])
             rest += slot.slots[::-1]
         return rows
 
     @staticmethod
     def unpacked(rows: list[list]) -> Slot:
         made: list[Slot] = []
-        for *values, inside in reversed(rows):
-            slot = Slot(*values, [made.pop() for _ in range(inside)])
+        for *values, texts, inside in reversed(rows):
+            slot = Slot(*values, dict(texts), [made.pop() for _ in range(inside)])
             slot.measure()
             made.append(slot)
         return made[0]
 
 
 def _leaf(key: str, parent: Element, nodes: list[int]) -> Slot | None:
-    text = element_text([parent.children[i] for i in nodes])
+    held = [parent.children[i] for i in nodes]
+    text = element_text(held)
     if not text:
         return None
-    return Slot(key, 1, blake2b(text.encode(), digest_size=8).hexdigest(), 1, 0, [], parent, nodes)
+    counts = {"votes": 1, "letters": len(text), "linked": linked_letters(held)}
+    return Slot(key, common=digest(text), **counts, parent=parent, nodes=nodes)
 
 
 def page_slots(page: Element) -> Slot:
@@ -274,6 +324,10 @@ def page_slots(page: Element) -> Slot:
                 slot.slots.append(leaf)
     for _, slot in reversed(found):
         slot.measure()
+    leaves = [leaf for _, slot in found for leaf in slot.slots if leaf.nodes]
+    name = digest(" ".join(str(leaf.common) for leaf in leaves))
+    for leaf in leaves:
+        leaf.texts = {leaf.common: name}
     return whole
 
 
@@ -372,6 +426,14 @@ def well_filled(slots: list[Slot], pages: int) -> list[Slot]:
     return [slot for slot, share in zip(slots, shares) if share >= least]
 
 
+def merge_texts(left: dict[int, int], right: dict[int, int]) -> dict[int, int]:
+    """The smallest digests of both, whatever the order in which pages are merged."""
+    both = left | right
+    for text in left.keys() & right.keys():
+        both[text] = left[text] if left[text] == right[text] else 0
+    return {text: both[text] for text in sorted(both)[:WATCHED_TEXTS]}
+
+
 def merge_slots(left: Slot, right: Slot) -> Slot:
     """One tree for the pages of both; slots that only one has are kept in their place."""
     scores = match_slots(left, right)
@@ -379,6 +441,8 @@ def merge_slots(left: Slot, right: Slot) -> Slot:
     found = [(left, right, whole)]
     for one, other, merged in found:
         merged.pages = one.pages + other.pages
+        merged.letters, merged.linked = one.letters + other.letters, one.linked + other.linked
+        merged.texts = merge_texts(one.texts, other.texts)
         if one.common == other.common:
             merged.common, merged.votes = one.common, one.votes + other.votes
         else:
@@ -399,20 +463,27 @@ def merge_slots(left: Slot, right: Slot) -> Slot:
 
 
 def drop_template(page: Slot, template: Slot) -> None:
-    """Empty the page's slots that hold the template's own text.
+    """Empty the page's slots that hold the template's own text, menus or repeated texts.
 
-    An article that is constant as a whole stays: its page has copies on the host.
+    Inside an article only the template's own text goes.  An article that is constant as a
+    whole stays: its page has copies on the host.
     """
     scores = match_slots(page, template)
-    found = [(page, template)]
-    for own, shared in found:
+    found = [(page, template, False)]
+    for own, shared, inside in found:
         pairs = [(own.slots[i], shared.slots[j]) for i, j in align(own.slots, shared.slots, scores)[1]]
-        constant = [a for a, b in pairs if a.nodes and b.constant() and a.common == b.common]
-        if own.key.split(".")[0] not in ("article", "main") or len(constant) < len(own.slots):
-            for slot in constant:
+        article = own.key.split(".")[0] in ARTICLE
+        inside |= article
+        dropped = [
+            a
+            for a, b in pairs
+            if a.nodes and ((b.constant() and a.common == b.common) or (not inside and b.furniture(template)))
+        ]
+        if not article or len(dropped) < len(own.slots):
+            for slot in dropped:
                 for place in slot.nodes:
                     slot.parent.children[place] = ""
-        found += pairs
+        found += [(a, b, inside) for a, b in pairs]
 
 
 def admit_named(root: Element) -> None:

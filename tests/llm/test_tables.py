@@ -199,6 +199,30 @@ def test_notice_after_many_blocks_is_template():
     assert text.startswith("x3 0 y3 0 x3 1") and text.endswith("x3 699 y3 699")
 
 
+def test_menus_and_adverts_go_whatever_they_are_called():
+    """Made-up pages whose elements and classes tell nothing; only the slots' texts differ in kind."""
+    link = lambda i: "".join(f"<a href=/{n}>topic {n * i % 97}</a> " for n in range(5))
+    body = lambda i: f"<h1>Story {i}</h1><p>" + " ".join(f"word{i}x{n}" for n in range(40))
+    page = lambda i: (
+        f"<body><div class=z>{link(i)}</div><div class=q>Buy thing {i * i % 7} now</div>"
+        f"<div class=k>{body(i)}</div><div class=w>By writer {i}</div>"
+    )
+    pages = [page(i) for i in range(40)]
+    expected = [wrappers.main_text(f"{body(i)}<p>By writer {i}", None) for i in range(40)]
+    parts = [_template(pages[start::3]) for start in range(3)]
+    for template in (_template(pages), functools.reduce(wrappers.merge_slots, parts)):
+        assert [wrappers.main_text(p, template) for p in pages] == expected
+    assert wrappers.main_text(pages[1], None) != expected[1]
+
+
+def test_reposted_articles_stay():
+    """Made-up pages: each article comes twice, with another advert."""
+    story = lambda i: " ".join(f"word{i // 2}x{n}" for n in range(40))
+    pages = [f"<body><div class=q>Buy thing {i % 7}</div><div class=k>{story(i)}</div>" for i in range(40)]
+    template = _template(pages)
+    assert [wrappers.main_text(page, template) for page in pages] == [story(i) for i in range(40)]
+
+
 def test_late_layouts_are_learned_among_names_of_single_pages():
     name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
     early = [f"<body><div class=only-{name(i)}>one {i}</div><div class=old>Old terms</div>" for i in range(1500)]
