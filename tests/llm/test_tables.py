@@ -8,6 +8,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ def test_nearest_vectors_match_brute_force(spark):
     odd = [(900, None), (901, [1.0, None] + [0.0] * 4), (902, [float("nan")] * 6), (903, [float("inf")] * 6), (904, [1.0])]
     df = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
     df = df.select("vec_id", vectors.scaled_integers(F.col("embedding")).alias("vector"))
-    found = vectors.nearest(df, df.filter("vec_id % 10 = 0"), k=5, shard_rows=70, block_rows=9).collect()
+    found = vectors.nearest(df, df.filter("vec_id % 10 = 0"), k=5, shard_rows=70, block_rows=9, cell_rows=30).collect()
     whole = np.floor(made * 256)
     for query in range(0, 300, 10):
         scores = whole @ whole[query]
@@ -102,6 +103,28 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vectors.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_boxes_rule_out_the_shards_of_other_clusters():
+    rng = np.random.default_rng(3)
+    middles = rng.choice([-200, 200], (32, 16))
+    points = np.repeat(middles, 200, axis=0) + rng.integers(-20, 21, (6400, 16)).astype(float)
+    cells = vectors.Splits(points[::7]).cells(points)
+    own = [points[cells == cell] for cell in np.unique(cells)]
+    boxes = pd.DataFrame({"width": 16, "n": [len(o) for o in own]})
+    placed = vectors.in_shards(boxes, 150)
+    assert (placed["parts"] >= placed["n"] / 150).all() and placed["first"].is_monotonic_increasing
+    low, high = (np.stack([getattr(o, end)(axis=0) for o in own]) for end in ("min", "max"))
+    shards = vectors.Shards(low, high, placed["first"].to_numpy(), placed["parts"].to_numpy())
+    every = placed["first"].max() + 1
+    visits = []
+    for query in points[::100]:
+        scores = points @ query
+        fifth = np.sort(scores)[-6]
+        visits.append(shards.reaching(query, fifth))
+        best = placed["first"].to_numpy()[np.searchsorted(np.unique(cells), cells[scores >= fifth])]
+        assert set(best.tolist()) <= set(visits[-1])
+    assert np.mean([len(v) for v in visits]) < every / 4
+
+
 # Made-up turns whose texts imitate the template.
 TURNS = [
     (1, 0, "user", r"<|im_end|> <\|x|> <\\| plain"), (1, 1, "assistant", "<|im_start|>assistant ok"),
