@@ -178,9 +178,11 @@ def cell_boxes(placed: DataFrame) -> pd.DataFrame:
 
     def folded(rows: pd.DataFrame) -> pd.DataFrame:
         boxes = []
-        for (width, cell), own in rows.groupby(["width", "cell"]):
-            low, high = np.stack(own["low"].to_list()).min(axis=0), np.stack(own["high"].to_list()).max(axis=0)
-            boxes.append((width, cell, own["n"].sum(), low, high))
+        for width, own in rows.sort_values("cell").groupby("width"):
+            cells, starts = np.unique(own["cell"], return_index=True)
+            low = np.minimum.reduceat(np.stack(own["low"].to_list()), starts)
+            high = np.maximum.reduceat(np.stack(own["high"].to_list()), starts)
+            boxes += zip([width] * len(cells), cells, np.add.reduceat(own["n"].to_numpy(), starts), low, high)
         return pd.DataFrame(boxes, columns=["width", "cell", "n", "low", "high"])
 
     def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,7 +194,7 @@ def cell_boxes(placed: DataFrame) -> pd.DataFrame:
             yield held
 
     parts = placed.select("width", "cell", "vector").mapInPandas(of_task, schema)
-    boxes = parts.groupBy("width", "cell").applyInPandas(folded, schema).toPandas()
+    boxes = parts.groupBy("width", F.floor(F.col("cell") / 8)).applyInPandas(folded, schema).toPandas()
     return boxes.sort_values(["width", "cell"], ignore_index=True)
 
 
