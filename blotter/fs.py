@@ -51,3 +51,20 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new)
     if fs.exists(target) or not fs.rename(p, target):
         raise OSError(f"cannot rename {old} to {new}")
+
+
+def can_concat(spark: SparkSession, path: str) -> bool:
+    """True when the file system of ``path`` has :func:`concat`."""
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.hasPathCapability(p, "fs.capability.paths.concat"))
+
+
+def concat(spark: SparkSession, path: str, others: list[str]) -> None:
+    """Append files of the same folder to the file at ``path`` without copying them, as HDFS can."""
+    fs, p = _fs_and_path(spark, path)
+    if others:
+        gateway = spark.sparkContext._gateway
+        paths = gateway.new_array(gateway.jvm.org.apache.hadoop.fs.Path, len(others))
+        for i, other in enumerate(others):
+            paths[i] = gateway.jvm.org.apache.hadoop.fs.Path(other)
+        fs.concat(p, paths)

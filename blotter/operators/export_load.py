@@ -49,7 +49,8 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     earlier = Window.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
     before = ranges.select("range_start", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     number = F.col("before") + F.col("place") - F.col("first") + 1
-    return lines.join(before, "range_start").select(number.alias("line_number"), *lines.drop("range_start", "place").columns)
+    # Lines stay where they are: only the small table of ranges is sent around.
+    return lines.join(F.broadcast(before), "range_start").select(number.alias("line_number"), *lines.drop("range_start", "place").columns)
 
 
 def load_export(spark: SparkSession, path: str, out: str) -> DataFrame:
