@@ -18,11 +18,14 @@ _MARGIN = 1 + 1e-9
 
 
 class Grid:
-    """Cells in which any two points are at most ``km`` apart."""
+    """Cells in which any two points are at most ``km`` apart, or ``size`` times that.
 
-    def __init__(self, km: float, radius_km: float = EARTH_RADIUS_KM):
+    Larger cells hold more points to compare, but fewer of them are in reach of a position.
+    """
+
+    def __init__(self, km: float, radius_km: float = EARTH_RADIUS_KM, size: int = 1):
         self.reach = km / radius_km * _MARGIN
-        self.step = math.degrees(0.98 * km / math.sqrt(2) / radius_km)
+        self.step = math.degrees(0.98 * km * size / math.sqrt(2) / radius_km)
 
     def _row(self, lat: Column) -> Column:
         return F.floor(lat / self.step).cast("int")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import haversine_km
@@ -21,56 +21,49 @@ def near_repeats(incidents: DataFrame, km: float = 0.4, days: int = 14) -> DataF
     ``days`` times 24 hours, within ``km``.  Coordinates must be valid degrees.
 
     Positions fall into cells so small that all points of one are close to each other, and
-    times into periods of ``days``.  Within a cell, first and last times per period tell what
-    is followed.  Only what is left, one moment per cell and period at most, is compared with
-    neighbouring cells.  So the work stays in proportion even where most reports of a code
-    come from one address.
+    times into periods of ``days``.  So within a cell and period, the last moment follows all
+    earlier ones.  Only reports of that moment are compared with other places, each of which
+    needs just its first and last time per period.  So the work stays in proportion even where
+    most reports of a code come from one address.  The comparison uses larger cells, as each
+    report is sent to every cell in its reach.
     """
-    grid = Grid(km)
+    near, wide = Grid(km), Grid(km, size=4)
     day = F.datediff(F.to_date("occurred_at"), F.lit("2000-01-01").cast("date"))
     position = [F.col("latitude"), F.col("longitude")]
     latest = latest_per_key(incidents.select("id", "updated_at", "iucr", "occurred_at", "latitude", "longitude"))
-    reports = checkpoint_table(
-        located(latest.where("iucr IS NOT NULL")).select(
-            "id",
-            "iucr",
-            "occurred_at",
-            *position,
-            grid.cell(*position).alias("cell"),
-            F.floor(day / days).cast("int").alias("period"),
-        )
+    reports = located(latest.where("iucr IS NOT NULL")).select(
+        "iucr",
+        "occurred_at",
+        *position,
+        near.cell(*position).alias("cell"),
+        F.floor(day / days).cast("int").alias("period"),
     )
-    until = F.col("occurred_at") + F.expr(f"INTERVAL '{days}' DAY")
-
-    place = ["iucr", "cell", "period"]
-    spans = reports.groupBy(*place).agg(F.min("occurred_at").alias("first"), F.max("occurred_at").alias("last"))
-    none = F.lit(None).cast("timestamp_ntz")
-    before = spans.select("iucr", "cell", (F.col("period") - 1).alias("period"), none.alias("last"), F.col("first").alias("next"))
-    around = (
-        spans.select(*place, "last", none.alias("next"))
-        .union(before)
-        .groupBy(*place)
-        .agg(F.max("last").alias("last"), F.max("next").alias("next"))
+    group = ["iucr", "cell", "period"]
+    is_last = F.col("occurred_at") == F.max("occurred_at").over(Window.partitionBy(*group))
+    spots = reports.withColumn("is_last", is_last).groupBy(*group, *position).agg(
+        F.min("occurred_at").alias("first"),
+        F.max("occurred_at").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("is_last").alias("n_last"),
     )
-    followed = (F.col("last") > F.col("occurred_at")) | F.coalesce(F.col("next") <= until, F.lit(False))
-    judged = reports.join(around, place).withColumn("followed", followed)
+    spots = checkpoint_table(spots.drop("cell"))
 
-    left = judged.where(~F.col("followed")).select(
-        "id", "iucr", "occurred_at", *position, F.explode(grid.cells_in_reach(*position)).alias("cell"), "period"
+    left = spots.where("n_last > 0").select(
+        "iucr", "last", *position, "n_last", "period", F.explode(wide.cells_in_reach(*position)).alias("cell")
     )
     left = left.withColumn("period", F.explode(F.array("period", F.col("period") + 1))).alias("l")
-    later = reports.select(*place, "occurred_at", *position).distinct().alias("r")
+    later = spots.select("iucr", "period", "first", "last", *position, wide.cell(*position).alias("cell")).alias("r")
     close = haversine_km("r.latitude", "r.longitude", "l.latitude", "l.longitude") <= km
-    soon = (F.col("r.occurred_at") > F.col("l.occurred_at")) & (
-        F.col("r.occurred_at") <= F.col("l.occurred_at") + F.expr(f"INTERVAL '{days}' DAY")
-    )
-    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in place]
-    across = left.join(later, [*same, soon, close], "left_semi").select("iucr", "id").distinct()
-
-    counted = judged.select("iucr", F.lit(1).alias("report"), F.col("followed").cast("int").alias("followed")).union(
-        across.select("iucr", F.lit(0), F.lit(1))
+    until = F.col("l.last") + F.expr(f"INTERVAL '{days}' DAY")
+    # The first test decides within a period, the second for the next one.
+    soon = (F.col("r.last") > F.col("l.last")) & (F.col("r.first") <= until)
+    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in group]
+    across = left.join(later, [*same, soon, close], "left_semi").select("iucr", "last", *position, "n_last").distinct()
+
+    counted = spots.select("iucr", "n", (F.col("n") - F.col("n_last")).alias("followed")).union(
+        across.select("iucr", F.lit(0), "n_last")
     )
-    totals = counted.groupBy("iucr").agg(F.sum("report").alias("n_reports"), F.sum("followed").alias("n_followed"))
+    totals = counted.groupBy("iucr").agg(F.sum("n").alias("n_reports"), F.sum("followed").alias("n_followed"))
     return totals.withColumn("followed_share", F.col("n_followed") / F.col("n_reports"))
 
 

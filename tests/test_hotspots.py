@@ -12,6 +12,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.geo import haversine_km
+from blotter.functions.grid import Grid
 from blotter.operators import hotspots
 from blotter.plans import spatial
 from tests.conftest import data_root
@@ -54,6 +56,20 @@ def test_near_repeats_equal_brute_force(spark, centre):
     assert all(r["followed_share"] == r["n_followed"] / r["n_reports"] for r in found)
 
 
+def test_larger_cells_hold_all_in_reach_with_fewer_copies(spark):
+    rng = random.Random(3)
+    rows = [(rng.uniform(41.6, 42.0), rng.uniform(-87.9, -87.5), rng.uniform(0, 2 * math.pi)) for _ in range(2000)]
+    points = spark.createDataFrame(rows, "lat double, lng double, way double")
+    # Another point just within 400 m, in any direction.
+    up = F.col("lat") + F.cos("way") * 0.3999 / 111.153
+    side = F.col("lng") + F.sin("way") * 0.3999 / 111.153 / F.cos(F.radians(F.greatest("lat", up)))
+    side = F.when(haversine_km("lat", "lng", up, side) <= 0.4, side).otherwise(F.col("lng"))
+    grid = Grid(0.4, size=4)
+    cells = grid.cells_in_reach(F.col("lat"), F.col("lng"))
+    found = points.select(F.array_contains(cells, grid.cell(up, side)).alias("held"), F.size(cells).alias("n"))
+    assert found.agg(F.every("held"), F.avg("n") < 4).first() == (True, True)
+
+
 def test_only_latest_located_versions_with_a_code_count(spark):
     place, later = (41.8, -87.6), START + dt.timedelta(days=14)
     rows = [
